@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.operators import controls, fact, loss, marts, review
+from creditlens.operators import controls, fact, loss, marts, review, tape_state, vintages
 from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.sources import tables
 
@@ -200,3 +200,47 @@ def population_funnel(spark: SparkSession, root: str) -> DataFrame:
 def compare_rates(spark: SparkSession, root: str) -> DataFrame:
     return review.vintage_rate_comparison(vintage_performance(spark, root))
 
+
+
+# Loan state across deliveries.
+
+def latest_loan_state(spark: SparkSession, root: str) -> DataFrame:
+    return tape_state.latest_loan_state(tables.loan_tape(spark, root))
+
+
+def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return tape_state.status_transition_matrix(tables.loan_tape(spark, root))
+
+
+def duplicate_loan_report(spark: SparkSession, root: str) -> DataFrame:
+    return tape_state.duplicate_loan_report(tables.loan_tape(spark, root))
+
+
+def quarantine_tape_rows(spark: SparkSession, root: str) -> DataFrame:
+    return tape_state.quarantine_tape_rows(tables.loan_tape(spark, root))
+
+
+def cash_flow_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return tape_state.cash_flow_breaks(fact_rows(spark, root))
+
+
+def approx_loan_grain_check(spark: SparkSession, root: str) -> DataFrame:
+    return tape_state.approx_loan_grain_check(fact_rows(spark, root))
+
+
+# Vintage views.
+
+def vintage_retention(spark: SparkSession, root: str) -> DataFrame:
+    return vintages.vintage_retention(fact_rows(spark, root))
+
+
+def vintage_grade_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return vintages.vintage_grade_matrix(fact_rows(spark, root))
+
+
+def largest_deteriorating_vintage(spark: SparkSession, root: str) -> DataFrame:
+    return vintages.largest_deteriorating_vintage(vintage_performance(spark, root))
+
+
+def population_stability_index(spark: SparkSession, root: str) -> DataFrame:
+    return vintages.population_stability_index(fact_rows(spark, root))
