@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import controls, fact, loss, marts, review, tape_state, vintages
 from creditlens.policy import DEFAULT_POLICY, Policy
-from creditlens.sources import tables
+from creditlens.sources import deliveries, tables
 
 
 def fact_rows(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -244,3 +244,21 @@ def largest_deteriorating_vintage(spark: SparkSession, root: str) -> DataFrame:
 
 def population_stability_index(spark: SparkSession, root: str) -> DataFrame:
     return vintages.population_stability_index(fact_rows(spark, root))
+
+
+# Deliveries and input contract.
+
+def read_loan_tape(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.read_delivered_files(tables.tape_files(spark, root))
+
+
+def validate_contract(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.validate_contract(tables.tape_files(spark, root), tables.file_manifest(spark, root))
+
+
+def profile_source(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.profile_source(tables.tape_files(spark, root))
+
+
+def verify_checksums(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.verify_checksums(tables.tape_files(spark, root), tables.file_manifest(spark, root))
