@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import controls, fact, loss, marts, review, tape_state, vintages
+from creditlens.plans import merge, report, storage, warehouse
 from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.sources import deliveries, tables
 
@@ -252,6 +253,14 @@ def read_loan_tape(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.read_delivered_files(tables.tape_files(spark, root))
 
 
+def validate_data(spark: SparkSession, root: str) -> DataFrame:
+    """The validate-data job: contract check plus profile, also written as one JSON document."""
+    result = deliveries.validate_data(tables.tape_files(spark, root), tables.file_manifest(spark, root))
+    out = storage.new_run_dir(spark, "validate_data")
+    deliveries.write_validation_report(result, f"{out}/validation.json")
+    return result
+
+
 def validate_contract(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.validate_contract(tables.tape_files(spark, root), tables.file_manifest(spark, root))
 
@@ -262,3 +271,49 @@ def profile_source(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_checksums(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.verify_checksums(tables.tape_files(spark, root), tables.file_manifest(spark, root))
+
+
+# Build, publish and report jobs.
+
+def _stored_fact_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every table of a build over a fact table materialised once in the checkpoint folder."""
+    storage.checkpoint_root(spark)
+    tape = tables.loan_tape(spark, root)
+    scen = loss.ValidScenarios(tables.scenarios(spark, root))
+    f = fact.build_fact_loan(tape).checkpoint(eager=True)
+    bench = loss.grade_risk_benchmark(f).checkpoint(eager=True)
+    builders = warehouse.mart_frames(f, bench, scen)
+    out = {"fact_loan": f, "dim_scenario": scen.frame, "dim_grade_risk_benchmark": bench}
+    out.update({f"mart_{n}": builders[n]() for n in warehouse.MART_NAMES})
+    return out
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    out = storage.new_run_dir(spark, "warehouse")
+    return warehouse.build_warehouse(
+        spark, tables.loan_tape(spark, root), tables.scenarios(spark, root), out
+    )
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.table_row_counts(_stored_fact_tables(spark, root))
+
+
+def export_mart_csv(spark: SparkSession, root: str) -> DataFrame:
+    out = storage.new_run_dir(spark, "mart_csv")
+    return warehouse.export_mart_csv(spark, _stored_fact_tables(spark, root), out)
+
+
+def export_dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
+    out = storage.new_run_dir(spark, "dashboard")
+    return warehouse.dashboard_bundle(spark, _stored_fact_tables(spark, root), f"{out}/dashboard.json")
+
+
+def executive_credit_review(spark: SparkSession, root: str) -> DataFrame:
+    out = storage.new_run_dir(spark, "review")
+    return report.executive_credit_review(spark, _stored_fact_tables(spark, root), f"{out}/executive_review.md")
+
+
+def merge_tape_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    state = storage.new_run_dir(spark, "loan_state")
+    return merge.merge_tape_deliveries(spark, tables.loan_tape(spark, root), state)

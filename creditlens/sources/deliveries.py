@@ -146,6 +146,29 @@ def validate_data(tape_files: DataFrame, manifest: DataFrame, profile: bool = Tr
     return checked.join(profile_source(tape_files), "path", "left")
 
 
+def validation_document(result: DataFrame) -> str:
+    """One JSON document listing every validation row (sorted by path) and the overall verdict."""
+    doc = result.agg(
+        F.to_json(
+            F.struct(
+                F.coalesce(F.bool_and("valid"), F.lit(False)).alias("valid"),
+                F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in result.columns]))).alias("files"),
+            ),
+            {"ignoreNullFields": "false"},
+        ).alias("doc")
+    )
+    return doc.first()["doc"]
+
+
+def write_validation_report(result: DataFrame, path: str) -> bool:
+    """Write the validation document to ``path``; returns whether every file is valid."""
+    from creditlens.plans import storage
+
+    text = validation_document(result)
+    storage.write_text(result.sparkSession, path, text + "\n")
+    return '"valid":true' in text[:20]
+
+
 def verify_checksums(tape_files: DataFrame, manifest: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     """Size and SHA-256 of every delivered file against the published manifest."""
     listed = manifest.select(
