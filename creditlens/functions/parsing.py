@@ -20,8 +20,8 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _MONTHS = "|".join(MONTH_ABBREVIATIONS)
-_MONTH_YEAR4 = rf"^({_MONTHS})-([0-9]{{4}})$"
-_MONTH_YEAR2 = rf"^({_MONTHS})-([0-9]{{2}})$"
+_MONTH_YEAR4 = rf"^({_MONTHS})-[0-9]{{4}}$"
+_MONTH_YEAR2 = rf"^({_MONTHS})-[0-9]{{2}}$"
 
 # Two-digit years at or above this value belong to the 1900s, below it to the 2000s.
 TWO_DIGIT_YEAR_PIVOT = 69
@@ -46,29 +46,25 @@ def parse_decimal(text: str | Column, strip: str | None = None) -> Column:
 def parse_term_months(text: str | Column, allowed: Iterable[int] = (36, 60)) -> Column:
     """First allowed term, as a whole number of months, found anywhere in the trimmed text."""
     pattern = "(" + "|".join(str(int(t)) for t in allowed) + ")"
-    found = F.regexp_extract(F.trim(_col(text)), pattern, 1)
-    return F.when(found != "", found.cast("int"))
+    return F.nullif(F.regexp_extract(F.trim(_col(text)), pattern, 1), F.lit("")).cast("int")
 
 
-def _month_number(abbrev: Column) -> Column:
-    expr = None
-    for i, name in enumerate(MONTH_ABBREVIATIONS, start=1):
-        expr = (F.when(abbrev == name, F.lit(i)) if expr is None else expr.when(abbrev == name, F.lit(i)))
-    return expr
+_MONTH_LETTERS = "".join(MONTH_ABBREVIATIONS)
 
 
 def parse_month_date(text: str | Column) -> Column:
-    """First day of the month written as ``Mon-YYYY``, or ``Mon-YY`` with a 1969-2068 window."""
+    """First day of the month written as ``Mon-YYYY``, or ``Mon-YY`` with a 1969-2068 window.
+
+    The two shapes are recognised by anchored patterns; the month number then comes from the
+    abbreviation's position in the month list, and the year from the digits after the hyphen.
+    """
     t = F.trim(_col(text))
-    long_month = F.regexp_extract(t, _MONTH_YEAR4, 1)
-    long_year = F.regexp_extract(t, _MONTH_YEAR4, 2)
-    short_month = F.regexp_extract(t, _MONTH_YEAR2, 1)
-    short_year = F.regexp_extract(t, _MONTH_YEAR2, 2)
-    yy = F.when(short_year != "", short_year.cast("int"))
-    century_year = F.when(yy >= TWO_DIGIT_YEAR_PIVOT, yy + 1900).otherwise(yy + 2000)
+    month = F.floor((F.instr(F.lit(_MONTH_LETTERS), F.substring(t, 1, 3)) + 2) / 3).cast("int")
+    yy = F.substring(t, 5, 2).cast("int")
+    short_year = F.when(yy >= TWO_DIGIT_YEAR_PIVOT, yy + 1900).otherwise(yy + 2000)
     return (
-        F.when(long_month != "", F.make_date(long_year.cast("int"), _month_number(long_month), F.lit(1)))
-        .when(short_month != "", F.make_date(century_year, _month_number(short_month), F.lit(1)))
+        F.when(t.rlike(_MONTH_YEAR4), F.make_date(F.substring(t, 5, 4).cast("int"), month, F.lit(1)))
+        .when(t.rlike(_MONTH_YEAR2), F.make_date(short_year, month, F.lit(1)))
     )
 
 

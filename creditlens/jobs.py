@@ -20,6 +20,11 @@ def fact_rows(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -
     return fact.build_fact_loan(tables.loan_tape(spark, root), policy)
 
 
+def measure_rows(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Fact rows without row identity, for aggregate queries (see ``build_fact_measures``)."""
+    return fact.build_fact_measures(tables.loan_tape(spark, root), policy)
+
+
 def _numbered(spark: SparkSession, root: str) -> DataFrame:
     return fact.assign_loan_ids(fact.tape_fields(tables.loan_tape(spark, root)))
 
@@ -79,35 +84,35 @@ def select_population(spark: SparkSession, root: str) -> DataFrame:
 # Marts.
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.data_quality_summary(fact_rows(spark, root))
+    return marts.data_quality_summary(measure_rows(spark, root))
 
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.executive_summary(fact_rows(spark, root))
+    return marts.executive_summary(measure_rows(spark, root))
 
 
 def vintage_performance(spark: SparkSession, root: str) -> DataFrame:
-    return marts.vintage_performance(fact_rows(spark, root))
+    return marts.vintage_performance(measure_rows(spark, root))
 
 
 def segment_performance(spark: SparkSession, root: str) -> DataFrame:
-    return marts.segment_performance(fact_rows(spark, root))
+    return marts.segment_performance(measure_rows(spark, root))
 
 
 def credit_economics_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.credit_economics_summary(fact_rows(spark, root))
+    return marts.credit_economics_summary(measure_rows(spark, root))
 
 
 def segment_economics(spark: SparkSession, root: str) -> DataFrame:
-    return marts.segment_economics(fact_rows(spark, root))
+    return marts.segment_economics(measure_rows(spark, root))
 
 
 def open_book_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.open_book_summary(fact_rows(spark, root))
+    return marts.open_book_summary(measure_rows(spark, root))
 
 
 def open_book_segments(spark: SparkSession, root: str) -> DataFrame:
-    return marts.open_book_segments(fact_rows(spark, root))
+    return marts.open_book_segments(measure_rows(spark, root))
 
 
 # Expected loss.
@@ -119,16 +124,17 @@ def scenario_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grade_risk_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    return loss.grade_risk_benchmark(fact_rows(spark, root))
+    return loss.grade_risk_benchmark(measure_rows(spark, root))
 
 
-def _el_inputs(spark: SparkSession, root: str):
-    f = fact_rows(spark, root)
-    return f, loss.grade_risk_benchmark(f), loss.ValidScenarios(tables.scenarios(spark, root))
+def _el_inputs(spark: SparkSession, root: str, identity: bool = False):
+    f = fact_rows(spark, root) if identity else measure_rows(spark, root)
+    bench = loss.grade_risk_benchmark(measure_rows(spark, root))
+    return f, bench, loss.ValidScenarios(tables.scenarios(spark, root))
 
 
 def score_open_book(spark: SparkSession, root: str) -> DataFrame:
-    return loss.score_open_book(*_el_inputs(spark, root))
+    return loss.score_open_book(*_el_inputs(spark, root, identity=True))
 
 
 def expected_loss_scenarios(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +146,7 @@ def expected_loss_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checked_expected_loss(spark: SparkSession, root: str) -> DataFrame:
-    return loss.checked_open_book_loss(*_el_inputs(spark, root))
+    return loss.checked_open_book_loss(*_el_inputs(spark, root, identity=True))
 
 
 def expected_loss_contribution(spark: SparkSession, root: str) -> DataFrame:
@@ -152,12 +158,12 @@ def high_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stress_sensitivity_curve(spark: SparkSession, root: str) -> DataFrame:
-    f = fact_rows(spark, root)
+    f = measure_rows(spark, root)
     return loss.stress_sensitivity_curve(f, loss.grade_risk_benchmark(f))
 
 
 def benchmark_pd_backtest(spark: SparkSession, root: str) -> DataFrame:
-    f = fact_rows(spark, root)
+    f = measure_rows(spark, root)
     return loss.benchmark_pd_backtest(f, loss.grade_risk_benchmark(f))
 
 
@@ -166,8 +172,12 @@ def benchmark_pd_backtest(spark: SparkSession, root: str) -> DataFrame:
 def reconciliation_checks(spark: SparkSession, root: str) -> DataFrame:
     f, bench, scen = _el_inputs(spark, root)
     summary = loss.expected_loss_summary(loss.expected_loss_scenarios(f, bench, scen))
+    tape = tables.loan_tape(spark, root)
+    grain = None if fact.generated_ids_may_collide(tape) else tape_state.grain_gap(tape)
+    if grain is None:
+        grain = controls.grain_gap(fact_rows(spark, root))
     return controls.reconciliation_checks(
-        f, marts.open_book_summary(f), summary, marts.credit_economics_summary(f)
+        f, marts.open_book_summary(f), summary, marts.credit_economics_summary(f), grain=grain
     )
 
 
@@ -186,7 +196,7 @@ def delinquency_spread(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tail_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return review.tail_concentration(fact_rows(spark, root))
+    return review.tail_concentration(measure_rows(spark, root))
 
 
 def top_default_contributors(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +204,7 @@ def top_default_contributors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def population_funnel(spark: SparkSession, root: str) -> DataFrame:
-    f = fact_rows(spark, root)
+    f = measure_rows(spark, root)
     return review.population_funnel(marts.data_quality_summary(f), marts.executive_summary(f))
 
 
@@ -214,7 +224,8 @@ def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_loan_report(spark: SparkSession, root: str) -> DataFrame:
-    return tape_state.duplicate_loan_report(tables.loan_tape(spark, root))
+    tape = tables.loan_tape(spark, root)
+    return tape_state.duplicate_loan_report(tape, numbered=fact.generated_ids_may_collide(tape))
 
 
 def quarantine_tape_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -226,17 +237,20 @@ def cash_flow_breaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_loan_grain_check(spark: SparkSession, root: str) -> DataFrame:
-    return tape_state.approx_loan_grain_check(fact_rows(spark, root))
+    tape = tables.loan_tape(spark, root)
+    if fact.generated_ids_may_collide(tape):
+        return tape_state.approx_loan_grain_check(fact_rows(spark, root))
+    return tape_state.approx_tape_grain_check(tape)
 
 
 # Vintage views.
 
 def vintage_retention(spark: SparkSession, root: str) -> DataFrame:
-    return vintages.vintage_retention(fact_rows(spark, root))
+    return vintages.vintage_retention(measure_rows(spark, root))
 
 
 def vintage_grade_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return vintages.vintage_grade_matrix(fact_rows(spark, root))
+    return vintages.vintage_grade_matrix(measure_rows(spark, root))
 
 
 def largest_deteriorating_vintage(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +258,7 @@ def largest_deteriorating_vintage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def population_stability_index(spark: SparkSession, root: str) -> DataFrame:
-    return vintages.population_stability_index(fact_rows(spark, root))
+    return vintages.population_stability_index(measure_rows(spark, root))
 
 
 # Deliveries and input contract.

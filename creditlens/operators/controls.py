@@ -30,18 +30,27 @@ class GateClosed(RuntimeError):
         self.failed = list(names)
 
 
+def grain_gap(fact: DataFrame) -> DataFrame:
+    """One row: fact rows minus distinct loan ids."""
+    return fact.agg((F.count(F.lit(1)) - F.count_distinct("loan_id")).cast("double").alias("grain_gap"))
+
+
 def reconciliation_checks(
     fact: DataFrame,
     open_book: DataFrame,
     el_summary: DataFrame,
     economics: DataFrame,
     policy: Policy = DEFAULT_POLICY,
+    grain: DataFrame | None = None,
 ) -> DataFrame:
-    """Six control rows: check_name, actual_value, expected_value, tolerance, passed."""
+    """Six control rows: check_name, actual_value, expected_value, tolerance, passed.
+
+    ``grain`` is a one-row frame with ``grain_gap`` computed elsewhere (for instance from
+    the tape without numbering rows); by default it comes from the fact table's loan ids.
+    """
     ead = F.col("outstanding_principal").cast(EXACT)
     open_flag = F.col("is_open_book").eqNullSafe(True)
     fact_side = fact.agg(
-        (F.count(F.lit(1)) - F.count_distinct("loan_id")).cast("double").alias("grain_gap"),
         count_where(F.abs(cash_gap()) > F.lit(policy.cash_tolerance)).cast("double").alias("cash_breaks"),
         F.sum(F.when(open_flag, ead)).cast("double").alias("open_ead"),
         F.sum(F.when(open_flag & F.col("grade").isNotNull(), ead)).cast("double").alias("graded_open_ead"),
@@ -54,8 +63,9 @@ def reconciliation_checks(
     econ = economics.select(
         (F.col("observed_lgd_proxy") + F.col("observed_recovery_rate")).alias("lgd_plus_recovery")
     )
+    grain_row = grain if grain is not None else grain_gap(fact)
     # Every input above is a single-row frame, so these cross joins pair one row with one row.
-    one = fact_side.crossJoin(book).crossJoin(summary).crossJoin(econ)
+    one = fact_side.crossJoin(grain_row).crossJoin(book).crossJoin(summary).crossJoin(econ)
 
     def check(name, actual, expected, tolerance):
         return F.struct(

@@ -213,6 +213,29 @@ def build_fact_loan(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return derive_fact_columns(numbered, policy).select(*FACT_COLUMNS)
 
 
+def build_fact_measures(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The fact table for aggregate queries that never read the row-identity columns.
+
+    Same rows and columns as :func:`build_fact_loan`, but ``source_row_number`` and
+    ``loan_id`` are left NULL, so no row numbering (and no shuffle) runs before the
+    aggregate. Marts, expected loss and vintage views read only measures and attributes,
+    so their results are identical on either table.
+    """
+    raw = tape_fields(tape).withColumns({
+        "source_row_number": F.lit(None).cast("long"), "loan_id": F.lit(None).cast("string"),
+    })
+    return derive_fact_columns(raw, policy).select(*FACT_COLUMNS)
+
+
+def generated_ids_may_collide(tape: DataFrame) -> bool:
+    """Whether some usable id looks like a generated ``row-<n>`` id.
+
+    When none does, every generated id is distinct from every delivered one, so duplicate
+    detection can group by the trimmed id alone without numbering rows first.
+    """
+    return tape.where(blank_to_null("id").rlike("^row-[0-9]+$")).limit(1).count() > 0
+
+
 # Populations: name -> predicate over fact columns. NULL counts as false.
 def population_predicates() -> dict[str, Column]:
     resolved = (

@@ -122,12 +122,20 @@ def accepted_fact_rows(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     return quarantine_reasons(tape, policy).where(F.col("reason").isNull()).select(*fact_ops.FACT_COLUMNS)
 
 
-def duplicate_loan_report(tape: DataFrame) -> DataFrame:
-    """Loan ids held by two or more fact rows, with copy, file, landing and status detail."""
+def duplicate_loan_report(tape: DataFrame, numbered: bool = True) -> DataFrame:
+    """Loan ids held by two or more fact rows, with copy, file, landing and status detail.
+
+    Rows without a usable id get a generated ``row-<n>`` id that no other row shares, so
+    they can never be duplicates. With ``numbered=False`` (valid when no delivered id looks
+    like a generated one) the report groups by the trimmed id directly and skips numbering.
+    """
     fields = field_columns(tape)
-    extra = tuple(c for c in tape.columns if c not in REQUIRED_COLUMNS and c not in LANDING_COLUMNS[:2])
-    numbered = fact_ops.assign_loan_ids(fact_ops.tape_fields(tape, extra))
-    grouped = numbered.groupBy("loan_id").agg(
+    if numbered:
+        extra = tuple(c for c in tape.columns if c not in REQUIRED_COLUMNS and c not in LANDING_COLUMNS[:2])
+        rows = fact_ops.assign_loan_ids(fact_ops.tape_fields(tape, extra))
+    else:
+        rows = tape.where(usable_id().isNotNull()).withColumn("loan_id", usable_id())
+    grouped = rows.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct(*[F.col(c) for c in fields])).alias("distinct_rows"),
         F.count_distinct("source_file").alias("files"),
@@ -151,6 +159,39 @@ def cash_flow_breaks(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
+def grain_gap(tape: DataFrame) -> DataFrame:
+    """Fact rows minus distinct loan ids, from the tape without numbering rows.
+
+    Valid when no delivered id looks like a generated ``row-<n>`` id: then each row without
+    a usable id holds a loan id of its own.
+    """
+    uid = usable_id()
+    return tape.agg(
+        (F.count(F.lit(1)) - F.count_distinct(uid) - F.count_if(uid.isNull())).cast("double").alias("grain_gap")
+    )
+
+
+def approx_tape_grain_check(tape: DataFrame, relative_error: float = 0.005) -> DataFrame:
+    """:func:`approx_loan_grain_check` computed on the tape directly (same validity as
+    :func:`grain_gap`): a sketch over delivered ids plus the exact count of rows without one."""
+    uid = usable_id()
+    agg = tape.agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.approx_count_distinct(uid, relative_error) + F.count_if(uid.isNull())).cast("double").alias(
+            "distinct_loan_ids_estimate"
+        ),
+    )
+    return _grain_verdict(agg)
+
+
+def _grain_verdict(agg: DataFrame) -> DataFrame:
+    dup = F.col("rows") - F.col("distinct_loan_ids_estimate")
+    return agg.select(
+        "rows", "distinct_loan_ids_estimate", dup.alias("duplicate_rows_estimate"),
+        (dup > F.lit(0.02) * F.col("rows")).alias("grain_suspect"),
+    )
+
+
 def approx_loan_grain_check(fact: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """Exact row count with a HyperLogLog++ estimate of distinct loan ids.
 
@@ -162,8 +203,4 @@ def approx_loan_grain_check(fact: DataFrame, relative_error: float = 0.005) -> D
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("loan_id", relative_error).cast("double").alias("distinct_loan_ids_estimate"),
     )
-    dup = F.col("rows") - F.col("distinct_loan_ids_estimate")
-    return agg.select(
-        "rows", "distinct_loan_ids_estimate", dup.alias("duplicate_rows_estimate"),
-        (dup > F.lit(0.02) * F.col("rows")).alias("grain_suspect"),
-    )
+    return _grain_verdict(agg)
