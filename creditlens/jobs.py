@@ -9,11 +9,13 @@ fact table from the tape, then the mart, expected-loss, control or review query
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.operators import controls, fact, loss, marts, review, tape_state, vintages
 from creditlens.plans import merge, report, storage, warehouse
 from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.sources import deliveries, tables
+from creditlens.streaming import tape_stream
 
 
 def fact_rows(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -331,3 +333,39 @@ def executive_credit_review(spark: SparkSession, root: str) -> DataFrame:
 def merge_tape_deliveries(spark: SparkSession, root: str) -> DataFrame:
     state = storage.new_run_dir(spark, "loan_state")
     return merge.merge_tape_deliveries(spark, tables.loan_tape(spark, root), state)
+
+
+# Streams over the landed tape. The stored tape table is read as a file stream; every
+# row is processed, and the result is the stored state once the stream has caught up.
+
+def _tape_stream(spark: SparkSession, root: str):
+    schema = tables.loan_tape(spark, root).schema
+    return tape_stream.landed_rows(spark, root, schema, glob="loan_tape.parquet")
+
+
+def stream_tape_ingest(spark: SparkSession, root: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "tape_stream")
+    rows = _tape_stream(spark, root)
+    tape_stream.run_to_completion(
+        lambda: tape_stream.start_loan_state_stream(rows, f"{run}/state", f"{run}/checkpoint")
+    )
+    return tape_stream.loan_state_table(spark, f"{run}/state", rows.columns)
+
+
+def stream_open_book_monitor(spark: SparkSession, root: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "open_book_stream")
+    rows = _tape_stream(spark, root)
+    tape_stream.run_to_completion(
+        lambda: tape_stream.start_loan_state_stream(rows, f"{run}/state", f"{run}/checkpoint", monitor=True)
+    )
+    latest = tape_stream.monitor_rows(spark, f"{run}/state")
+    return latest.orderBy(F.col(tape_stream.BATCH_COLUMN).desc()).limit(1).drop(tape_stream.BATCH_COLUMN)
+
+
+def stream_delivery_quality(spark: SparkSession, root: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "delivery_stream")
+    rows = _tape_stream(spark, root)
+    tape_stream.run_to_completion(
+        lambda: tape_stream.start_delivery_quality_stream(rows, f"{run}/quality", f"{run}/checkpoint")
+    )
+    return tape_stream.delivery_quality(spark, f"{run}/quality")
