@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.operators import controls, fact, loss, marts, review, tape_state, vintages
+from creditlens.operators import controls, fact, loss, marts, models, review, tape_state, vintages
 from creditlens.plans import merge, report, storage, warehouse
 from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.sources import deliveries, tables
@@ -369,3 +369,49 @@ def stream_delivery_quality(spark: SparkSession, root: str) -> DataFrame:
         lambda: tape_stream.start_delivery_quality_stream(rows, f"{run}/quality", f"{run}/checkpoint")
     )
     return tape_stream.delivery_quality(spark, f"{run}/quality")
+
+
+# Default models on the fully matured book.
+
+def _model_population(spark: SparkSession, root: str) -> DataFrame:
+    storage.checkpoint_root(spark)
+    return models.model_population(fact_rows(spark, root)).checkpoint(eager=True)
+
+
+def _scores(spark: SparkSession, root: str, challenger: bool = False) -> DataFrame:
+    population = _model_population(spark, root)
+    fitted = models.fit_gradient_boosted(population) if challenger else models.fit_logistic(population)
+    out = storage.new_run_dir(spark, "challenger_model" if challenger else "default_model")
+    models.store_model(fitted, f"{out}/model")
+    if not challenger:
+        models.logistic_coefficients(fitted).write.parquet(f"{out}/coefficients")
+    fitted.score(population).write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
+def train_default_model(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root).select("source_row_number", "split", "y", "predicted_pd")
+
+
+def train_challenger_model(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root, challenger=True).select("source_row_number", "split", "y", "predicted_pd")
+
+
+def default_model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return models.model_metrics(_scores(spark, root))
+
+
+def risk_decile_lift(spark: SparkSession, root: str) -> DataFrame:
+    return models.risk_decile_lift(_scores(spark, root))
+
+
+def review_capacity_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    return models.review_capacity_thresholds(_scores(spark, root))
+
+
+def actual_vs_predicted_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return models.actual_vs_predicted_by_year(_scores(spark, root))
+
+
+def score_drift_psi(spark: SparkSession, root: str) -> DataFrame:
+    return models.score_drift_psi(_scores(spark, root))
