@@ -27,8 +27,13 @@ def measure_rows(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY
     return fact.build_fact_measures(tables.loan_tape(spark, root), policy)
 
 
-def _numbered(spark: SparkSession, root: str) -> DataFrame:
-    return fact.assign_loan_ids(fact.tape_fields(tables.loan_tape(spark, root)))
+def _numbered(spark: SparkSession, root: str, raw: tuple[str, ...] | None = None) -> DataFrame:
+    """Numbered tape rows carrying only the raw columns a query reads (all required ones by
+    default); numbering groups rows by the columns it carries, so fewer is cheaper."""
+    tape = tables.loan_tape(spark, root)
+    cols = fact.tape_fields(tape) if raw is None else tape.select(*dict.fromkeys(("id", *raw)), "source_file",
+                                                                   "source_line")
+    return fact.assign_loan_ids(cols)
 
 
 # Loan-level transforms, each reported with its row key.
@@ -38,21 +43,22 @@ def build_fact_loan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_loan_ids(spark: SparkSession, root: str) -> DataFrame:
-    return _numbered(spark, root).select("source_row_number", "loan_id")
+    return _numbered(spark, root, ()).select("source_row_number", "loan_id")
 
 
 def parse_numerics(spark: SparkSession, root: str) -> DataFrame:
     cols = [*fact.NUMERIC_SOURCES.values(), "term_months"]
-    return fact.parse_numerics(_numbered(spark, root)).select("source_row_number", *cols)
+    raw = (*fact.NUMERIC_SOURCES, "term")
+    return fact.parse_numerics(_numbered(spark, root, raw)).select("source_row_number", *cols)
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
     cols = [t for t, _ in fact.TEXT_SOURCES.values()]
-    return fact.normalize_text(_numbered(spark, root)).select("source_row_number", *cols)
+    return fact.normalize_text(_numbered(spark, root, tuple(fact.TEXT_SOURCES))).select("source_row_number", *cols)
 
 
 def parse_month_dates(spark: SparkSession, root: str) -> DataFrame:
-    return fact.parse_month_dates(_numbered(spark, root)).select(
+    return fact.parse_month_dates(_numbered(spark, root, tuple(fact.DATE_SOURCES))).select(
         "source_row_number", *fact.DATE_SOURCES.values()
     )
 

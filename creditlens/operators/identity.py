@@ -8,7 +8,8 @@ A plain ``row_number() OVER (ORDER BY file, line)`` moves every row into one tas
 2. Each distinct row falls into a bucket of ``bucket_width`` consecutive line numbers of its
    file. A window inside each bucket (bounded by ``bucket_width`` distinct lines) gives the
    number of rows before it in the bucket.
-3. A small table of bucket totals (one row per file and bucket) gets running offsets. It has
+3. A small table of bucket totals (one row per file and bucket, counted from the two key
+   columns alone) gets running offsets. It has
    ``files + rows / bucket_width`` rows, so it stays small at any scale and is joined back,
    usually as a runtime broadcast chosen by adaptive execution.
 4. Copies are expanded back. A group with more than ``chunk_size`` copies is first split into
@@ -53,7 +54,11 @@ def assign_row_numbers(
             F.sum("_copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
     )
-    bucket_totals = distinct.groupBy(file_col, "_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
+    # Bucket sizes come straight from the input's two key columns: a narrow scan and a
+    # partial aggregate, instead of a second pass over the wide de-duplicated rows.
+    bucket_totals = df.groupBy(
+        F.col(file_col), F.floor(F.col(line_col) / F.lit(bucket_width)).alias("_bucket")
+    ).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     # One row per (file, bucket): small by construction, so a global running sum is cheap.
     all_buckets = Window.orderBy(F.col(file_col).asc_nulls_first(), F.col("_bucket").asc_nulls_first())
     bucket_offsets = bucket_totals.select(
