@@ -10,7 +10,8 @@ A run applies every delivery not yet in the applied log, in landing order (earli
 ``loaded_at`` of the file, then its name; within a file ``loaded_at``, then line). Applying
 deliveries one after another is equivalent to ordering all pending rows of a loan id and
 comparing each row with the one before it (the stored state for the first), so a run is a
-single distributed job instead of a loop: a window per loan id classifies every row as an
+single distributed job instead of a loop: each row is compared with the loan's previous row
+(found by a range-sorted pass, so no loan id is confined to one task) and classified as an
 insert, update or unchanged, and the last row per id becomes the new state. The new version
 is written beside the old one and committed by switching ``CURRENT``; an interrupted run
 leaves the previous version in force and the next run redoes the uncommitted deliveries.
@@ -25,6 +26,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlens.operators.ranking import lag_within_group
 from creditlens.operators.tape_state import field_columns, is_junk_row, usable_id
 from creditlens.plans import storage
 
@@ -97,9 +99,15 @@ def merge_tape_deliveries(
         )
     else:
         usable = usable.withColumn("_stored_hash", F.lit(None).cast("string"))
-    order = Window.partitionBy("loan_id").orderBy("_delivery_rank", "loaded_at", "source_line", "_hash")
-    prev = F.coalesce(F.lag("_hash").over(order), F.col("_stored_hash"))
-    classified = usable.withColumn(
+    # Each row is compared with the loan's previous pending row, or with the stored state for
+    # its first one. The predecessor comes from a range-sorted pass, so a loan delivered very
+    # many times is split across tasks like any other key.
+    order = [F.col("_delivery_rank"), F.col("loaded_at"), F.col("source_line"), F.col("_hash")]
+    keyed = usable.select("loan_id", "source_file", "_delivery_rank", "loaded_at", "source_line", "_hash",
+                          "_stored_hash")
+    with_prev = lag_within_group(keyed, "loan_id", order, ["_hash"])
+    prev = F.coalesce(F.col("_prev__hash"), F.col("_stored_hash"))
+    classified = with_prev.withColumn(
         "_action",
         F.when(prev.isNull(), F.lit("inserted")).when(prev != F.col("_hash"), F.lit("updated")).otherwise(
             F.lit("unchanged")
