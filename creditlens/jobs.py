@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import controls, fact, loss, marts, models, review, tape_state, vintages
-from creditlens.plans import merge, report, storage, warehouse
+from creditlens.plans import merge, report, storage, tables_out, warehouse
 from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.sources import deliveries, tables
 from creditlens.streaming import tape_stream
@@ -39,7 +39,9 @@ def _numbered(spark: SparkSession, root: str, raw: tuple[str, ...] | None = None
 # Loan-level transforms, each reported with its row key.
 
 def build_fact_loan(spark: SparkSession, root: str) -> DataFrame:
-    return fact_rows(spark, root)
+    """The fact table, written as a stored table (replacing any previous version) and read back."""
+    out = storage.new_run_dir(spark, "fact_loan")
+    return tables_out.replace_table(spark, fact_rows(spark, root), out)
 
 
 def assign_loan_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +156,12 @@ def expected_loss_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checked_expected_loss(spark: SparkSession, root: str) -> DataFrame:
-    return loss.checked_open_book_loss(*_el_inputs(spark, root, identity=True))
+    """Every open-book loan labelled; accepted and rejected rows are also stored apart."""
+    labelled = loss.checked_open_book_loss(*_el_inputs(spark, root, identity=True))
+    out = storage.new_run_dir(spark, "checked_expected_loss")
+    cols = labelled.columns
+    accepted, rejected = tables_out.write_split(spark, labelled, "reason", f"{out}/accepted", f"{out}/rejected", cols, cols)
+    return accepted.unionByName(rejected)
 
 
 def expected_loss_contribution(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +244,14 @@ def duplicate_loan_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_tape_rows(spark: SparkSession, root: str) -> DataFrame:
-    return tape_state.quarantine_tape_rows(tables.loan_tape(spark, root))
+    """Quarantined rows; accepted fact rows and quarantined rows are stored as separate tables."""
+    labelled = tape_state.quarantine_reasons(tables.loan_tape(spark, root))
+    out = storage.new_run_dir(spark, "quarantine")
+    _, rejected = tables_out.write_split(
+        spark, labelled, "reason", f"{out}/accepted", f"{out}/quarantined", list(fact.FACT_COLUMNS),
+        ["source_row_number", "loan_id", "reason", "raw_value"],
+    )
+    return rejected
 
 
 def cash_flow_breaks(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Default models on the fully matured book, and the measures used to judge them.
+"""Default models on the fully matured book, and the measures used to evaluate them.
 
 The model population is the fully matured fact rows with label ``y`` = default. Rows are
 split by issue year (train up to 2013, validation 2014, test 2015 on). Features use only
