@@ -168,7 +168,7 @@ def fit_logistic(population: DataFrame, reg_params: Sequence[float] = (0.001, 0.
         return [
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                               maxIter=200),
+                               maxIter=100, tol=1e-7),
         ]
     return _fit(population, make, [{"reg": r} for r in reg_params])
 
