@@ -66,13 +66,22 @@ def _write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def resolve_changes(spark: SparkSession, changes: str, keys: list[str], before: int | None = None) -> DataFrame | None:
-    """Latest row per key in a change log (optionally only batches before ``before``)."""
+def resolve_changes(
+    spark: SparkSession, changes: str, keys: list[str], before: int | None = None, only: DataFrame | None = None,
+) -> DataFrame | None:
+    """Latest row per key in a change log.
+
+    ``before`` keeps only batches before that id (partition pruning on the batch folders);
+    ``only`` restricts the log to the keys it lists before aggregating, so looking up the
+    previous state of one batch's keys does not aggregate the whole log.
+    """
     if not storage.list_dir(spark, changes):
         return None
     log = spark.read.parquet(changes)
     if before is not None:
         log = log.where(F.col(BATCH_COLUMN) < before)
+    if only is not None:
+        log = log.join(only.select(*keys).distinct(), keys, "left_semi")
     data = [c for c in log.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in data]), F.col(BATCH_COLUMN)).alias("_s"))
     return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in data if c != BATCH_COLUMN])
@@ -172,12 +181,10 @@ class LoanStateSink:
             return
         stored = spark.read.parquet(f"{self.changes}/{BATCH_COLUMN}={batch_id:012d}")
         new = open_book_contributions(stored.drop(BATCH_COLUMN), self.policy)
-        old_state = resolve_changes(spark, self.changes, ["loan_id"], before=batch_id)
+        old_state = resolve_changes(spark, self.changes, ["loan_id"], before=batch_id, only=stored)
         delta = new.select("loan_id", *[F.col(c) for c in MONITOR_SUMS])
         if old_state is not None:
-            old = open_book_contributions(
-                old_state.join(stored.select("loan_id"), "loan_id", "left_semi"), self.policy
-            )
+            old = open_book_contributions(old_state, self.policy)
             delta = delta.unionByName(old.select("loan_id", *[(-F.col(c)).alias(c) for c in MONITOR_SUMS]))
         step = delta.agg(*[F.sum(c).alias(c) for c in MONITOR_SUMS])
         previous = None
