@@ -66,29 +66,29 @@ def parse_month_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_status(spark: SparkSession, root: str) -> DataFrame:
-    return fact_rows(spark, root).select("source_row_number", *fact.FLAG_COLUMNS)
+    return fact_subset(spark, root, RAW_FOR_STATUS).select("source_row_number", *fact.FLAG_COLUMNS)
 
 
 def add_maturity(spark: SparkSession, root: str) -> DataFrame:
-    return fact_rows(spark, root).select(
+    return fact_subset(spark, root, RAW_FOR_MATURITY).select(
         "source_row_number", "issue_year", "contractual_maturity_date", "is_contractually_mature"
     )
 
 
 def add_seasoning(spark: SparkSession, root: str) -> DataFrame:
-    return fact_rows(spark, root).select("source_row_number", "months_on_book", "remaining_contract_months")
+    return fact_subset(spark, root, RAW_FOR_MATURITY).select("source_row_number", "months_on_book", "remaining_contract_months")
 
 
 def add_loss_waterfall(spark: SparkSession, root: str) -> DataFrame:
-    return fact_rows(spark, root).select("source_row_number", *fact.WATERFALL_COLUMNS)
+    return fact_subset(spark, root, RAW_FOR_WATERFALL).select("source_row_number", *fact.WATERFALL_COLUMNS)
 
 
 def add_bands(spark: SparkSession, root: str) -> DataFrame:
-    return fact_rows(spark, root).select("source_row_number", *DEFAULT_POLICY.bands.keys())
+    return fact_subset(spark, root, RAW_FOR_BANDS).select("source_row_number", *DEFAULT_POLICY.bands.keys())
 
 
 def select_population(spark: SparkSession, root: str) -> DataFrame:
-    return fact.tag_populations(fact_rows(spark, root))
+    return fact.tag_populations(fact_subset(spark, root, RAW_FOR_POPULATIONS))
 
 
 # Marts.
@@ -137,8 +137,25 @@ def grade_risk_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return loss.grade_risk_benchmark(measure_rows(spark, root))
 
 
+# Raw columns each loan-level query depends on (see ``fact.build_fact_subset``).
+RAW_FOR_STATUS = ("loan_status", "out_prncp")
+RAW_FOR_MATURITY = ("issue_d", "term")
+RAW_FOR_SCORING = ("grade", "loan_status", "out_prncp", "issue_d")
+RAW_FOR_WATERFALL = ("loan_status", "out_prncp", "recoveries", "collection_recovery_fee", "funded_amnt",
+                     "total_rec_prncp", "total_pymnt")
+RAW_FOR_BANDS = ("int_rate", "dti", "annual_inc", "funded_amnt")
+RAW_FOR_POPULATIONS = ("loan_status", "out_prncp", "issue_d", "term", "funded_amnt", "grade")
+RAW_FOR_CASH = ("loan_status", "total_pymnt", "total_rec_prncp", "total_rec_int", "total_rec_late_fee", "recoveries")
+RAW_FOR_MODELS = ("loan_status", "out_prncp", "issue_d", "term", "funded_amnt", "grade", "sub_grade", "purpose",
+                  "int_rate", "annual_inc", "dti")
+
+
+def fact_subset(spark: SparkSession, root: str, raw: tuple[str, ...]) -> DataFrame:
+    return fact.build_fact_subset(tables.loan_tape(spark, root), raw)
+
+
 def _el_inputs(spark: SparkSession, root: str, identity: bool = False):
-    f = fact_rows(spark, root) if identity else measure_rows(spark, root)
+    f = fact_subset(spark, root, RAW_FOR_SCORING) if identity else measure_rows(spark, root)
     bench = loss.grade_risk_benchmark(measure_rows(spark, root))
     return f, bench, loss.ValidScenarios(tables.scenarios(spark, root))
 
@@ -190,7 +207,7 @@ def reconciliation_checks(spark: SparkSession, root: str) -> DataFrame:
     tape = tables.loan_tape(spark, root)
     grain = None if fact.generated_ids_may_collide(tape) else tape_state.grain_gap(tape)
     if grain is None:
-        grain = controls.grain_gap(fact_rows(spark, root))
+        grain = controls.grain_gap(fact_subset(spark, root, ()))
     return controls.reconciliation_checks(
         f, marts.open_book_summary(f), summary, marts.credit_economics_summary(f), grain=grain
     )
@@ -255,13 +272,13 @@ def quarantine_tape_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cash_flow_breaks(spark: SparkSession, root: str) -> DataFrame:
-    return tape_state.cash_flow_breaks(fact_rows(spark, root))
+    return tape_state.cash_flow_breaks(fact_subset(spark, root, RAW_FOR_CASH))
 
 
 def approx_loan_grain_check(spark: SparkSession, root: str) -> DataFrame:
     tape = tables.loan_tape(spark, root)
     if fact.generated_ids_may_collide(tape):
-        return tape_state.approx_loan_grain_check(fact_rows(spark, root))
+        return tape_state.approx_loan_grain_check(fact_subset(spark, root, ()))
     return tape_state.approx_tape_grain_check(tape)
 
 
@@ -395,7 +412,7 @@ def stream_delivery_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_population(spark: SparkSession, root: str) -> DataFrame:
     storage.checkpoint_root(spark)
-    return models.model_population(fact_rows(spark, root)).checkpoint(eager=True)
+    return models.model_population(fact_subset(spark, root, RAW_FOR_MODELS)).checkpoint(eager=True)
 
 
 # Stored score tables of models fitted in this application, keyed by the input tables they

@@ -213,6 +213,20 @@ def build_fact_loan(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return derive_fact_columns(numbered, policy).select(*FACT_COLUMNS)
 
 
+def build_fact_subset(tape: DataFrame, raw_columns: tuple[str, ...], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The fact table computed from only some raw columns, for queries that read a few facts.
+
+    Rows are numbered exactly as in :func:`build_fact_loan`, but numbering groups rows by the
+    columns it carries, so carrying only ``raw_columns`` (plus the id and landing keys) makes
+    it much cheaper. Fact columns derived from raw columns not listed are NULL; a caller must
+    list every raw column its output depends on.
+    """
+    keep = dict.fromkeys(("id", *raw_columns))
+    numbered = assign_loan_ids(tape.select(*keep, *LANDING_COLUMNS[:2]))
+    missing = {c: F.lit(None).cast("string") for c in REQUIRED_COLUMNS if c not in keep}
+    return derive_fact_columns(numbered.withColumns(missing), policy).select(*FACT_COLUMNS)
+
+
 def build_fact_measures(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The fact table for aggregate queries that never read the row-identity columns.
 
