@@ -82,18 +82,18 @@ def assign_loan_ids(tape: DataFrame) -> DataFrame:
     )
 
 
-def parse_numerics(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Parse money, rate and ratio text to doubles and the term text to months."""
+def numeric_columns(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
+    """Parsed money, rate and ratio values, and the term in months, from raw text columns."""
     parsed = {
         target: parse_decimal(source, strip="%" if source == "int_rate" else None)
         for source, target in NUMERIC_SOURCES.items()
     }
     parsed["term_months"] = parse_term_months("term", policy.allowed_terms)
-    return df.withColumns(parsed)
+    return parsed
 
 
-def normalize_text(df: DataFrame) -> DataFrame:
-    """Trim categorical text and fix the case of grade, sub-grade, state and purpose."""
+def text_columns() -> dict[str, Column]:
+    """Trimmed categorical text with the case of grade, sub-grade, state and purpose fixed."""
     out: dict[str, Column] = {}
     for source, (target, case) in TEXT_SOURCES.items():
         c = F.trim(F.col(source))
@@ -102,12 +102,27 @@ def normalize_text(df: DataFrame) -> DataFrame:
         elif case == "lower":
             c = F.lower(c)
         out[target] = c
-    return df.withColumns(out)
+    return out
+
+
+def date_columns() -> dict[str, Column]:
+    """First-of-month dates parsed from ``Mon-YYYY`` / ``Mon-YY`` text."""
+    return {target: parse_month_date(source) for source, target in DATE_SOURCES.items()}
+
+
+def parse_numerics(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Parse money, rate and ratio text to doubles and the term text to months."""
+    return df.withColumns(numeric_columns(policy))
+
+
+def normalize_text(df: DataFrame) -> DataFrame:
+    """Trim categorical text and fix the case of grade, sub-grade, state and purpose."""
+    return df.withColumns(text_columns())
 
 
 def parse_month_dates(df: DataFrame) -> DataFrame:
     """Parse ``Mon-YYYY`` / ``Mon-YY`` month text to first-of-month dates."""
-    return df.withColumns({target: parse_month_date(source) for source, target in DATE_SOURCES.items()})
+    return df.withColumns(date_columns())
 
 
 def status_flags(status: Column, outstanding: Column, policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
@@ -129,48 +144,65 @@ def classify_status(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     return df.withColumns(status_flags(F.col("loan_status"), F.col("outstanding_principal"), policy))
 
 
-def add_maturity(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Issue year, contractual maturity date, and maturity by the snapshot date."""
+def maturity_columns(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
+    """Issue year, maturity date and maturity flag from ``issue_date`` and ``term_months``."""
     maturity = F.add_months(F.col("issue_date"), F.col("term_months"))
-    return df.withColumns({
+    return {
         "issue_year": F.year("issue_date"),
         "contractual_maturity_date": maturity,
         "is_contractually_mature": maturity <= F.lit(policy.snapshot_date),
-    })
+    }
 
 
-def add_seasoning(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def add_maturity(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Issue year, contractual maturity date, and maturity by the snapshot date."""
+    return df.withColumns(maturity_columns(policy))
+
+
+def seasoning_columns(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
     """Calendar months on book at the observation date, and remaining contract months."""
     obs = policy.observation_date
     mob = (
         F.lit(12) * (F.lit(obs.year) - F.year("issue_date")) + (F.lit(obs.month) - F.month("issue_date"))
     ).cast("long")
-    return df.withColumn("months_on_book", mob).withColumn(
-        "remaining_contract_months",
-        F.greatest(F.col("term_months").cast("long") - F.col("months_on_book"), F.lit(0).cast("long")),
-    )
+    return {
+        "months_on_book": mob,
+        "remaining_contract_months": F.greatest(F.col("term_months").cast("long") - mob, F.lit(0).cast("long")),
+    }
 
 
-def add_loss_waterfall(df: DataFrame) -> DataFrame:
-    """Net recovery, principal shortfall, recovery applied, net credit loss, net cash return."""
+def add_seasoning(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Calendar months on book at the observation date, and remaining contract months."""
+    return df.withColumns(seasoning_columns(policy))
+
+
+def waterfall_columns(charged_off: Column) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The loss waterfall in two steps: values from parsed amounts, then those built on them.
+
+    ``charged_off`` is the charged-off predicate; NULL counts as not charged off.
+    """
     z = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in (
         "recoveries", "collection_recovery_fee", "funded_amount", "principal_received", "total_payment")}
-    charged_off = F.col("is_charged_off").eqNullSafe(True)
-    net_recovery = F.greatest(z["recoveries"] - z["collection_recovery_fee"], F.lit(0.0))
-    shortfall = F.when(
-        charged_off, F.greatest(z["funded_amount"] - z["principal_received"], F.lit(0.0))
-    ).otherwise(F.lit(0.0))
-    return df.withColumns({
-        "net_recovery": net_recovery,
-        "gross_principal_shortfall": shortfall,
-    }).withColumns({
-        "principal_recovery_applied": F.least(F.col("net_recovery"), F.col("gross_principal_shortfall")),
-    }).withColumns({
-        "net_credit_loss": F.when(
-            charged_off, F.col("gross_principal_shortfall") - F.col("principal_recovery_applied")
+    co = charged_off.eqNullSafe(True)
+    first = {
+        "net_recovery": F.greatest(z["recoveries"] - z["collection_recovery_fee"], F.lit(0.0)),
+        "gross_principal_shortfall": F.when(
+            co, F.greatest(z["funded_amount"] - z["principal_received"], F.lit(0.0))
         ).otherwise(F.lit(0.0)),
         "net_cash_return": z["total_payment"] - z["collection_recovery_fee"] - z["funded_amount"],
-    })
+    }
+    applied = F.least(F.col("net_recovery"), F.col("gross_principal_shortfall"))
+    second = {
+        "principal_recovery_applied": applied,
+        "net_credit_loss": F.when(co, F.col("gross_principal_shortfall") - applied).otherwise(F.lit(0.0)),
+    }
+    return first, second
+
+
+def add_loss_waterfall(df: DataFrame) -> DataFrame:
+    """Net recovery, principal shortfall, recovery applied, net credit loss, net cash return."""
+    first, second = waterfall_columns(F.col("is_charged_off"))
+    return df.withColumns(first).withColumns(second)
 
 
 def band_expression(value: Column, edges: tuple[float, ...], labels: tuple[str, ...]) -> Column:
@@ -181,25 +213,33 @@ def band_expression(value: Column, edges: tuple[float, ...], labels: tuple[str,
     return expr.when(value >= F.lit(float(edges[-1])), F.lit(labels[-1]))
 
 
+def band_columns(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
+    return {name: band_expression(F.col(b.source), b.edges, b.labels) for name, b in policy.bands.items()}
+
+
 def add_bands(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The four risk bands (interest rate, DTI, income, funded amount)."""
-    return df.withColumns({
-        name: band_expression(F.col(b.source), b.edges, b.labels) for name, b in policy.bands.items()
-    })
+    return df.withColumns(band_columns(policy))
 
 
 def derive_fact_columns(numbered: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Apply every loan-level transform to numbered tape rows (keeps the raw columns too)."""
-    return (
-        numbered.transform(parse_numerics, policy)
-        .transform(normalize_text)
-        .transform(parse_month_dates)
-        .transform(classify_status, policy)
-        .transform(add_maturity, policy)
-        .transform(add_seasoning, policy)
-        .transform(add_loss_waterfall)
-        .transform(add_bands, policy)
-    )
+    """Apply every loan-level transform to numbered tape rows (keeps the raw columns too).
+
+    The transforms are grouped into three projections by what they depend on (raw text;
+    parsed values; waterfall intermediates), which gives the same columns as applying them
+    one by one with fewer plan nodes to analyse.
+    """
+    parsed = numbered.withColumns({**numeric_columns(policy), **text_columns(), **date_columns()})
+    charged_off = F.col("loan_status").isin(*policy.charged_off_statuses)
+    first, second = waterfall_columns(charged_off)
+    derived = parsed.withColumns({
+        **status_flags(F.col("loan_status"), F.col("outstanding_principal"), policy),
+        **maturity_columns(policy),
+        **seasoning_columns(policy),
+        **first,
+        **band_columns(policy),
+    })
+    return derived.withColumns(second)
 
 
 def tape_fields(tape: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
