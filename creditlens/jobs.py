@@ -155,8 +155,16 @@ def fact_subset(spark: SparkSession, root: str, raw: tuple[str, ...]) -> DataFra
 
 
 def _el_inputs(spark: SparkSession, root: str, identity: bool = False):
-    f = fact_subset(spark, root, RAW_FOR_SCORING) if identity else measure_rows(spark, root)
-    bench = loss.grade_risk_benchmark(measure_rows(spark, root))
+    """Fact rows, benchmark and scenarios for expected loss.
+
+    Loan-level outputs join a benchmark computed from the measures; the aggregate marts pass
+    no benchmark and derive it in their own single pass over the fact table.
+    """
+    measures = measure_rows(spark, root)
+    if identity:
+        f, bench = fact_subset(spark, root, RAW_FOR_SCORING), loss.grade_risk_benchmark(measures)
+    else:
+        f, bench = measures, None
     return f, bench, loss.ValidScenarios(tables.scenarios(spark, root))
 
 
@@ -190,8 +198,7 @@ def high_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stress_sensitivity_curve(spark: SparkSession, root: str) -> DataFrame:
-    f = measure_rows(spark, root)
-    return loss.stress_sensitivity_curve(f, loss.grade_risk_benchmark(f))
+    return loss.stress_sensitivity_curve(measure_rows(spark, root))
 
 
 def benchmark_pd_backtest(spark: SparkSession, root: str) -> DataFrame:

@@ -50,7 +50,11 @@ def reconciliation_checks(
     """
     ead = F.col("outstanding_principal").cast(EXACT)
     open_flag = F.col("is_open_book").eqNullSafe(True)
+    own_grain = [] if grain is not None else [
+        (F.count(F.lit(1)) - F.count_distinct("loan_id")).cast("double").alias("grain_gap")
+    ]
     fact_side = fact.agg(
+        *own_grain,
         count_where(F.abs(cash_gap()) > F.lit(policy.cash_tolerance)).cast("double").alias("cash_breaks"),
         F.sum(F.when(open_flag, ead)).cast("double").alias("open_ead"),
         F.sum(F.when(open_flag & F.col("grade").isNotNull(), ead)).cast("double").alias("graded_open_ead"),
@@ -63,9 +67,10 @@ def reconciliation_checks(
     econ = economics.select(
         (F.col("observed_lgd_proxy") + F.col("observed_recovery_rate")).alias("lgd_plus_recovery")
     )
-    grain_row = grain if grain is not None else grain_gap(fact)
+    if grain is not None:
+        fact_side = fact_side.crossJoin(grain)
     # Every input above is a single-row frame, so these cross joins pair one row with one row.
-    one = fact_side.crossJoin(grain_row).crossJoin(book).crossJoin(summary).crossJoin(econ)
+    one = fact_side.crossJoin(book).crossJoin(summary).crossJoin(econ)
 
     def check(name, actual, expected, tolerance):
         return F.struct(

@@ -74,14 +74,61 @@ def valid_scenario_dimension(scenarios: DataFrame) -> DataFrame:
     return ValidScenarios(scenarios).frame
 
 
+def loss_cells(fact: DataFrame) -> DataFrame:
+    """Graded fact rows aggregated to (grade, issue year, status, default flag) cells.
+
+    Each cell carries the benchmark history measures and the scorable exposure, so the grade
+    benchmark and the expected-loss cells both come from this one aggregate; built from the
+    same fact table, the two uses share one scan and one exchange.
+    """
+    hist = in_population("benchmark")
+    scorable = in_population("scorable")
+    return fact.where(F.col("grade").isNotNull()).groupBy(
+        "grade", "issue_year", "loan_status", "is_default_strict"
+    ).agg(
+        count_where(hist).alias("_hist_loans"),
+        sum_where(hist, F.col("is_default_strict").cast("long")).alias("_hist_defaults"),
+        sum_where(hist, "gross_principal_shortfall").alias("_hist_shortfall"),
+        sum_where(hist, "net_credit_loss").alias("_hist_loss"),
+        count_where(scorable).alias("_scorable_loans"),
+        sum_where(scorable, "outstanding_principal").alias("_scorable_ead"),
+    )
+
+
+def _with_benchmark(cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Loss cells with their grade's smoothed PD and LGD, from windows over the cells.
+
+    The cells are few (grades x years x statuses), so the windows are cheap, and deriving the
+    benchmark from the same aggregate keeps expected loss to a single pass over the fact table.
+    """
+    per_grade = Window.partitionBy("grade")
+    everything = Window.partitionBy()
+    k = F.lit(float(policy.pd_smoothing_observations))
+    m = F.lit(float(policy.lgd_smoothing_exposure))
+    g = cells.withColumns({
+        "_g_loans": F.sum("_hist_loans").over(per_grade),
+        "_g_defaults": F.coalesce(F.sum("_hist_defaults").over(per_grade), F.lit(0).cast("long")),
+        "_g_shortfall": F.coalesce(F.sum("_hist_shortfall").over(per_grade), F.lit(0.0)),
+        "_g_loss": F.coalesce(F.sum("_hist_loss").over(per_grade), F.lit(0.0)),
+        "_o_pd": safe_ratio(F.sum("_hist_defaults").over(everything), F.sum("_hist_loans").over(everything)),
+        "_o_lgd": F.coalesce(
+            safe_ratio(F.sum("_hist_loss").over(everything), F.sum("_hist_shortfall").over(everything)),
+            F.lit(float(policy.fallback_lgd)),
+        ),
+    })
+    return g.withColumns({
+        "benchmark_pd": (F.col("_g_defaults") + k * F.col("_o_pd")) / (F.col("_g_loans") + k),
+        "benchmark_lgd": (F.col("_g_loss") + m * F.col("_o_lgd")) / (F.col("_g_shortfall") + m),
+    })
+
+
 def grade_risk_benchmark(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Smoothed PD and LGD per grade from the benchmark history, shrunk to portfolio values."""
-    hist = in_population("benchmark")
-    per_grade = fact.where(F.col("grade").isNotNull()).groupBy("grade").agg(
-        count_where(hist).alias("reference_loans"),
-        F.coalesce(sum_where(hist, F.col("is_default_strict").cast("long")), F.lit(0).cast("long")).alias("defaults"),
-        F.coalesce(sum_where(hist, "gross_principal_shortfall"), F.lit(0.0)).alias("gross_principal_shortfall"),
-        F.coalesce(sum_where(hist, "net_credit_loss"), F.lit(0.0)).alias("net_credit_loss"),
+    per_grade = loss_cells(fact).groupBy("grade").agg(
+        F.sum("_hist_loans").alias("reference_loans"),
+        F.coalesce(F.sum("_hist_defaults"), F.lit(0).cast("long")).alias("defaults"),
+        F.coalesce(F.sum("_hist_shortfall"), F.lit(0.0)).alias("gross_principal_shortfall"),
+        F.coalesce(F.sum("_hist_loss"), F.lit(0.0)).alias("net_credit_loss"),
     )
     everything = Window.partitionBy()
     k = F.lit(float(policy.pd_smoothing_observations))
@@ -132,20 +179,33 @@ def score_open_book(fact: DataFrame, benchmark: DataFrame, scenarios: DataFrame
     )
 
 
-def scorable_exposure_cells(fact: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The scorable book aggregated to cells that share PD and LGD under every scenario."""
-    cells = (
-        fact.where(in_population("scorable"))
-        .groupBy("issue_year", "grade", "loan_status", "is_default_strict")
-        .agg(F.count(F.lit(1)).alias("loans"), F.sum("outstanding_principal").alias("ead"))
+def scorable_exposure_cells(fact: DataFrame, benchmark: DataFrame | None = None,
+                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The scorable book aggregated to cells that share PD and LGD under every scenario.
+
+    With ``benchmark`` (e.g. the stored grade dimension) the cells are joined to it; without
+    one, the benchmark is derived from the same aggregate in the same pass.
+    """
+    cells = loss_cells(fact)
+    if benchmark is None:
+        cells = _with_benchmark(cells, policy)
+    cells = cells.where(F.col("_scorable_loans") > 0)
+    if benchmark is not None:
+        cells = cells.join(benchmark.select("grade", "benchmark_pd", "benchmark_lgd"), "grade", "inner")
+    return cells.select(
+        "issue_year", "grade", "loan_status", "is_default_strict",
+        F.col("_scorable_loans").alias("loans"), F.col("_scorable_ead").alias("ead"),
+        "benchmark_pd", "benchmark_lgd",
     )
-    return cells.join(benchmark.select("grade", "benchmark_pd", "benchmark_lgd"), "grade", "inner")
 
 
 def expected_loss_scenarios(
-    fact: DataFrame, benchmark: DataFrame, scenarios: DataFrame | ValidScenarios
+    fact: DataFrame, benchmark: DataFrame | None, scenarios: DataFrame | ValidScenarios
 ) -> DataFrame:
-    """Expected loss by scenario, issue year, grade and loan status."""
+    """Expected loss by scenario, issue year, grade and loan status.
+
+    ``benchmark`` may be None, in which case it is derived from the fact table in the same pass.
+    """
     scen = _scenarios(scenarios)
     cells = scorable_exposure_cells(fact, benchmark).crossJoin(scen.for_join())
     pd = stressed_pd(F.col("is_default_strict"), F.col("benchmark_pd"), F.col("pd_multiplier"))
@@ -297,7 +357,7 @@ DEFAULT_MULTIPLIER_GRID = tuple(round(1.0 + 0.1 * i, 10) for i in range(21))
 
 
 def stress_sensitivity_curve(
-    fact: DataFrame, benchmark: DataFrame, multipliers: Sequence[float] = DEFAULT_MULTIPLIER_GRID
+    fact: DataFrame, benchmark: DataFrame | None = None, multipliers: Sequence[float] = DEFAULT_MULTIPLIER_GRID
 ) -> DataFrame:
     """Expected loss of the scorable book over a grid of PD multipliers."""
     if not multipliers or any(not (m > 0) for m in multipliers):
