@@ -117,3 +117,26 @@ def test_merge_resumes_and_replays_nothing(spark, inputs):
     assert state.count() == expected.count()
     assert state.select(*expected.columns).exceptAll(expected).count() == 0
     assert set(LANDING_COLUMNS) <= set(state.columns)
+
+
+def test_review_report_written(spark, inputs):
+    from creditlens.plans import report
+
+    _, clean, scenarios = inputs
+    tables_ = warehouse.lazy_tables(clean, scenarios)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "review.md")
+    rows = report.executive_credit_review(spark, tables_, path, min_loans=30).collect()
+    sections = {r["section"] for r in rows}
+    assert {"Maturity bias", "Segment risk", "Open book", "Expected loss", "Controls"} <= sections
+    with open(path) as fh:
+        text = fh.read()
+    assert text.startswith("# Executive credit review") and "## Expected loss" in text
+
+
+def test_approximate_grain_is_close(spark, sf001):
+    from creditlens import jobs
+
+    est = jobs.approx_loan_grain_check(spark, sf001).first()
+    exact = jobs.fact_rows(spark, sf001).agg(F.count_distinct("loan_id")).first()[0]
+    assert abs(est["distinct_loan_ids_estimate"] - exact) <= 0.02 * exact
+    assert est["rows"] == tables.loan_tape(spark, sf001).count()
