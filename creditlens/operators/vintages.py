@@ -84,24 +84,6 @@ PSI_FEATURES: dict[str, str] = {
 SHARE_FLOOR = 0.0001
 
 
-def psi_between(current: DataFrame, base: DataFrame, keys: list[str], floor: float = SHARE_FLOOR) -> DataFrame:
-    """Population stability index per ``keys`` from two share tables.
-
-    Both inputs hold ``keys``, ``category`` and ``share``. Categories present in only one
-    side get share 0 on the other; every share is floored at ``floor``.
-    """
-    cond = [current[k] == base[k] for k in keys] + [current["category"].eqNullSafe(base["category"])]
-    joined = current.alias("a").join(base.alias("e"), cond, "full_outer").select(
-        *[F.coalesce(F.col(f"a.{k}"), F.col(f"e.{k}")).alias(k) for k in keys],
-        F.greatest(F.coalesce(F.col("a.share"), F.lit(0.0)), F.lit(floor)).alias("_a"),
-        F.greatest(F.coalesce(F.col("e.share"), F.lit(0.0)), F.lit(floor)).alias("_e"),
-    )
-    return joined.groupBy(*keys).agg(
-        F.sum((F.col("_a") - F.col("_e")) * F.log(F.col("_a") / F.col("_e"))).alias("psi"),
-        F.count(F.lit(1)).cast("int").alias("categories"),
-    )
-
-
 def population_stability_index(fact: DataFrame, features: dict[str, str] | None = None) -> DataFrame:
     """Year-over-year PSI of each categorical origination feature."""
     feats = features or PSI_FEATURES
@@ -114,14 +96,28 @@ def population_stability_index(fact: DataFrame, features: dict[str, str] | None
     counts = stacked.groupBy("feature", "issue_year", "category").agg(F.count(F.lit(1)).alias("n"))
     shares = counts.withColumn(
         "share", F.col("n") / F.sum("n").over(Window.partitionBy("feature", "issue_year"))
-    ).select("feature", "issue_year", "category", "share")
-    years = shares.select("feature", "issue_year").distinct()
-    # The base of year Y is year Y - 1; only pairs where both years have rows are compared.
-    base = shares.withColumn("issue_year", F.col("issue_year") + 1)
-    both = years.join(years.select("feature", (F.col("issue_year") + 1).alias("issue_year")), ["feature", "issue_year"])
-    cur = shares.join(both, ["feature", "issue_year"], "left_semi")
-    prev = base.join(both, ["feature", "issue_year"], "left_semi")
-    psi = psi_between(cur, prev, ["feature", "issue_year"])
+    )
+    # Each share counts once as the current mix of its year and once as the base mix of the
+    # next year; one aggregate then lines both up per (feature, year, category).
+    roles = F.explode(F.array(
+        F.struct(F.col("issue_year").alias("year"), F.lit(True).alias("current")),
+        F.struct((F.col("issue_year") + 1).alias("year"), F.lit(False).alias("current")),
+    ))
+    tagged = shares.select("feature", "category", "share", roles.alias("_r"))
+    per_cat = tagged.groupBy("feature", F.col("_r.year").alias("issue_year"), "category").agg(
+        F.sum(F.when(F.col("_r.current"), F.col("share"))).alias("_a"),
+        F.sum(F.when(~F.col("_r.current"), F.col("share"))).alias("_e"),
+    )
+    year = Window.partitionBy("feature", "issue_year")
+    both = per_cat.withColumns({
+        "_has_a": F.max(F.col("_a").isNotNull()).over(year),
+        "_has_e": F.max(F.col("_e").isNotNull()).over(year),
+    }).where(F.col("_has_a") & F.col("_has_e"))
+    a = F.greatest(F.coalesce(F.col("_a"), F.lit(0.0)), F.lit(SHARE_FLOOR))
+    e = F.greatest(F.coalesce(F.col("_e"), F.lit(0.0)), F.lit(SHARE_FLOOR))
+    psi = both.groupBy("feature", "issue_year").agg(
+        F.sum((a - e) * F.log(a / e)).alias("psi"), F.count(F.lit(1)).cast("int").alias("categories"),
+    )
     return psi.select(
         "feature", "issue_year", (F.col("issue_year") - 1).alias("base_year"), "psi", "categories"
     )
