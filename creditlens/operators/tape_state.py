@@ -181,10 +181,10 @@ def approx_tape_grain_check(tape: DataFrame, relative_error: float = 0.005) -> D
             "distinct_loan_ids_estimate"
         ),
     )
-    return _grain_verdict(agg)
+    return _grain_estimates(agg)
 
 
-def _grain_verdict(agg: DataFrame) -> DataFrame:
+def _grain_estimates(agg: DataFrame) -> DataFrame:
     dup = F.col("rows") - F.col("distinct_loan_ids_estimate")
     return agg.select(
         "rows", "distinct_loan_ids_estimate", dup.alias("duplicate_rows_estimate"),
@@ -203,4 +203,4 @@ def approx_loan_grain_check(fact: DataFrame, relative_error: float = 0.005) -> D
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("loan_id", relative_error).cast("double").alias("distinct_loan_ids_estimate"),
     )
-    return _grain_verdict(agg)
+    return _grain_estimates(agg)

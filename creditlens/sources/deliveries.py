@@ -147,7 +147,7 @@ def validate_data(tape_files: DataFrame, manifest: DataFrame, profile: bool = Tr
 
 
 def validation_document(result: DataFrame) -> str:
-    """One JSON document listing every validation row (sorted by path) and the overall verdict."""
+    """One JSON document listing every validation row (sorted by path) and whether all files are valid."""
     doc = result.agg(
         F.to_json(
             F.struct(
