@@ -23,6 +23,12 @@ def field_columns(tape: DataFrame) -> list[str]:
     return [c for c in tape.columns if c not in LANDING_COLUMNS]
 
 
+def row_digest(fields: list[str]) -> Column:
+    """SHA-256 of a row's field values: equal exactly when the fields are equal (barring a
+    SHA-256 collision), and 32 bytes to shuffle instead of every field."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields])), 256)
+
+
 def is_junk_row() -> Column:
     """True when every required field except the id is NULL (footer and subtotal lines)."""
     cond = None
@@ -53,7 +59,7 @@ def latest_loan_state(tape: DataFrame) -> DataFrame:
     fields = field_columns(tape)
     rows = loan_rows(tape)
     agg = rows.groupBy("loan_id").agg(
-        F.count_distinct(F.struct(*[F.col(c) for c in fields])).alias("versions"),
+        F.count_distinct(row_digest(fields)).alias("versions"),
         F.max_by(F.struct(*[F.col(c) for c in cols]), _landing_order()).alias("_latest"),
     )
     return agg.select("loan_id", "versions", *[F.col(f"_latest.{c}").alias(c) for c in cols])
@@ -64,7 +70,7 @@ def status_transition_matrix(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -
     fields = field_columns(tape)
     rows = loan_rows(tape)
     per_loan = rows.groupBy("loan_id").agg(
-        F.count_distinct(F.struct(*[F.col(c) for c in fields])).alias("_versions"),
+        F.count_distinct(row_digest(fields)).alias("_versions"),
         F.min_by(F.struct(F.col("loan_status")), _landing_order()).alias("_first"),
         F.max_by(F.struct(F.col("loan_status"), F.col("funded_amnt")), _landing_order()).alias("_last"),
     ).where(F.col("_versions") >= 2)
@@ -137,7 +143,7 @@ def duplicate_loan_report(tape: DataFrame, numbered: bool = True) -> DataFrame:
         rows = tape.where(usable_id().isNotNull()).withColumn("loan_id", usable_id())
     grouped = rows.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in fields])).alias("distinct_rows"),
+        F.count_distinct(row_digest(fields)).alias("distinct_rows"),
         F.count_distinct("source_file").alias("files"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),

@@ -23,11 +23,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.operators.ranking import lag_within_group
-from creditlens.operators.tape_state import field_columns, is_junk_row, usable_id
+from creditlens.operators.tape_state import field_columns, is_junk_row, row_digest, usable_id
 from creditlens.plans import storage
 
 REPORT_SCHEMA = (
@@ -36,10 +36,6 @@ REPORT_SCHEMA = (
 )
 
 
-def fields_hash(fields: list[str]) -> Column:
-    """SHA-256 of a row's field values, for exact change detection between versions."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields])), 256)
-
 
 def delivery_order(tape: DataFrame) -> DataFrame:
     """One row per delivered file with its landing rank (earliest loaded_at, then name)."""
@@ -89,7 +85,7 @@ def merge_tape_deliveries(
     rows = rows.withColumns({
         "_usable": ~is_junk_row() & usable_id().isNotNull(),
         "loan_id": usable_id(),
-        "_hash": fields_hash(fields),
+        "_hash": row_digest(fields),
     })
     usable = rows.where(F.col("_usable"))
     prior = loan_state(spark, root)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.functions.measures import safe_ratio
 from creditlens.operators import fact as fact_ops
-from creditlens.operators.tape_state import field_columns, is_junk_row, loan_rows
+from creditlens.operators.tape_state import field_columns, is_junk_row, loan_rows, row_digest
 from creditlens.plans import storage
 from creditlens.policy import DEFAULT_POLICY, Policy
 
@@ -43,15 +43,12 @@ def _landing_order() -> Column:
     return F.struct(F.col("loaded_at"), F.col("source_file"), F.col("source_line"))
 
 
-def fields_hash(fields: list[str]) -> Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields])), 256)
-
 
 def loan_state_updates(rows: DataFrame) -> DataFrame:
     """Streaming aggregation: per loan id, the latest row and the set of distinct versions."""
     cols = rows.columns
     fields = field_columns(rows)
-    keyed = loan_rows(rows).withColumn("_hash", fields_hash(fields))
+    keyed = loan_rows(rows).withColumn("_hash", row_digest(fields))
     agg = keyed.groupBy("loan_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), _landing_order()).alias("_latest"),
         F.collect_set("_hash").alias("_hashes"),
