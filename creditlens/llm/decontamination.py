@@ -60,7 +60,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     if index.count() <= BROADCAST_SHINGLES:
         index = F.broadcast(index)
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    places = docs.select("doc_id", hashed(words(F.col("text"))).alias("w")).select("doc_id", F.posexplode(shingles(F.col("w"))).alias("place", "shingle"))
+    # The outer form spares a filter on the shingles, for which they would be made twice.
+    places = docs.select("doc_id", hashed(words(F.col("text"))).alias("w")).select("doc_id", F.posexplode_outer(shingles(F.col("w"))).alias("place", "shingle"))
     hits = places.join(index, "shingle").groupBy("doc_id", "item_id").agg(
         F.first("length").alias("length"), F.count_distinct("place").alias("hits"),
         F.collect_set(F.greatest(F.col("place") - F.col("offset"), F.lit(0))).alias("starts"),
