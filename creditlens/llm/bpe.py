@@ -8,6 +8,7 @@ for all words at once on arrays. Words with a pair that fails are merged pair by
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +147,13 @@ class WordEncoder:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _encoders(content: str) -> tuple[WordEncoder, ChunkedEncoder]:
+    """Kept between the tasks of a worker, with the chunks they have met."""
+    words = WordEncoder(content)
+    return words, ChunkedEncoder(words.encode, words.merges.special)
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
     """Replace the column ``text`` of ``docs`` by ``ids``: its token ids as little-endian 32-bit integers.
 
@@ -158,8 +166,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFr
     kept = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *rest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordEncoder(content.value)
-        encoder = ChunkedEncoder(words.encode, words.merges.special)
+        _, encoder = _encoders(content.value)
         for batch in batches:
             for part in small_batches(batch):
                 ids = pa.array(encoder(part.column(0).to_pylist()), pa.binary())
@@ -177,7 +184,7 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, tokenizer: str) -> DataF
     kept = encoded.select("ids", *rest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordEncoder(content.value)
+        words, _ = _encoders(content.value)
         for batch in batches:
             for part in small_batches(batch):
                 text = pa.array([words.decode(x or b"") for x in part.column(0).to_pylist()], pa.string())

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -64,6 +65,12 @@ class WordCounter:
         return [n + sum(map(self._known.__getitem__, x)) for x, n in zip(chunks, marks)]
 
 
+@lru_cache(maxsize=1)
+def _counter(content: str) -> WordCounter:
+    """Kept between the tasks of a worker, with the counts of the chunks they have met."""
+    return WordCounter(content)
+
+
 def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``n_tokens`` to ``docs``, replacing a column of that name; a null text has no tokens.
 
@@ -75,7 +82,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFr
     kept = docs.select(*rest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = WordCounter(content.value)
+        counter = _counter(content.value)
         for batch in batches:
             text = batch.column(rest.index("text"))
             counts = [n for k in range(0, len(text), _GROUP_TEXTS) for n in counter.count([x or "" for x in text.slice(k, _GROUP_TEXTS).to_pylist()])]

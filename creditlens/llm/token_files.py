@@ -16,6 +16,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,9 @@ _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _TEXTS = 500
 
 
+@lru_cache(maxsize=1)
 def text_encoder(content: str) -> ChunkedEncoder:
-    """Encodes whole texts with the tokenizers library; chunks of text met before are remembered."""
+    """Encodes whole texts with the tokenizers library; chunks met before are remembered, also between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
 
