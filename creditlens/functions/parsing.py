@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fractional part, an
 # optional exponent. Everything else (thousands separators, unit suffixes, 'n/a',
 # 'NaN', 'Infinity', Java float suffixes such as '1d') is rejected before the cast.
-PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # English three-letter month abbreviations, January first.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _MONTHS = "|".join(MONTH_ABBREVIATIONS)
-_MONTH_YEAR4 = rf"^({_MONTHS})-[0-9]{{4}}$"
-_MONTH_YEAR2 = rf"^({_MONTHS})-[0-9]{{2}}$"
+_MONTH_YEAR4 = rf"^({_MONTHS})-[0-9]{{4}}\z"
+_MONTH_YEAR2 = rf"^({_MONTHS})-[0-9]{{2}}\z"
 
 # Two-digit years at or above this value belong to the 1900s, below it to the 2000s.
 TWO_DIGIT_YEAR_PIVOT = 69

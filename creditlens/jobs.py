@@ -384,6 +384,9 @@ def merge_tape_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def _tape_stream(spark: SparkSession, root: str):
     schema = tables.loan_tape(spark, root).schema
+    path = tables.table_path(root, "loan_tape")
+    if storage.is_folder(spark, path):
+        return tape_stream.landed_rows(spark, path, schema)
     return tape_stream.landed_rows(spark, root, schema, glob="loan_tape.parquet")
 
 
@@ -422,25 +425,8 @@ def _model_population(spark: SparkSession, root: str) -> DataFrame:
     return models.model_population(fact_subset(spark, root, RAW_FOR_MODELS)).checkpoint(eager=True)
 
 
-# Stored score tables of models fitted in this application, keyed by the input tables they
-# were fitted on (path and modification time) and the model kind, so the evaluation queries
-# reuse one fit instead of retraining.
-_FITTED_SCORES: dict[tuple, str] = {}
-
-
-def _input_key(spark: SparkSession, root: str, challenger: bool) -> tuple:
-    path = tables.table_path(root, "loan_tape")
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stamp = fs.getFileStatus(p).getModificationTime()
-    return (spark.sparkContext.applicationId, path, int(stamp), challenger)
-
-
 def _scores(spark: SparkSession, root: str, challenger: bool = False) -> DataFrame:
-    key = _input_key(spark, root, challenger)
-    if key in _FITTED_SCORES and storage.exists(spark, _FITTED_SCORES[key]):
-        return spark.read.parquet(_FITTED_SCORES[key])
+    """Fit a model on the stored tables, store it with its scores, and return the scores."""
     population = _model_population(spark, root)
     fitted = models.fit_gradient_boosted(population) if challenger else models.fit_logistic(population)
     out = storage.new_run_dir(spark, "challenger_model" if challenger else "default_model")
@@ -448,7 +434,6 @@ def _scores(spark: SparkSession, root: str, challenger: bool = False) -> DataFra
     if not challenger:
         models.logistic_coefficients(fitted).write.parquet(f"{out}/coefficients")
     fitted.score(population).write.parquet(f"{out}/scores")
-    _FITTED_SCORES[key] = f"{out}/scores"
     return spark.read.parquet(f"{out}/scores")
 
 

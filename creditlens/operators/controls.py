@@ -19,7 +19,6 @@ CHECK_NAMES = (
     "scenario_ead_consistency", "lgd_recovery_identity",
 )
 
-EXACT = "decimal(38,6)"
 
 
 class GateClosed(RuntimeError):
@@ -48,7 +47,7 @@ def reconciliation_checks(
     ``grain`` is a one-row frame with ``grain_gap`` computed elsewhere (for instance from
     the tape without numbering rows); by default it comes from the fact table's loan ids.
     """
-    ead = F.col("outstanding_principal").cast(EXACT)
+    ead = F.col("outstanding_principal").cast("double")
     open_flag = F.col("is_open_book").eqNullSafe(True)
     own_grain = [] if grain is not None else [
         (F.count(F.lit(1)) - F.count_distinct("loan_id")).cast("double").alias("grain_gap")

@@ -194,7 +194,7 @@ def _grain_estimates(agg: DataFrame) -> DataFrame:
     dup = F.col("rows") - F.col("distinct_loan_ids_estimate")
     return agg.select(
         "rows", "distinct_loan_ids_estimate", dup.alias("duplicate_rows_estimate"),
-        (dup > F.lit(0.02) * F.col("rows")).alias("grain_suspect"),
+        (dup > F.lit(0.02) * F.col("distinct_loan_ids_estimate")).alias("grain_suspect"),
     )
 
 

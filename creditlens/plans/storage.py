@@ -3,7 +3,7 @@
 Paths go through Hadoop's ``FileSystem`` API, so the same code works on local disk, HDFS
 or an object store. Work folders live under the session's ``spark.checkpoint.dir``, the
 shared folder a cluster names for lineage cuts and job state; only when the session names
-none (a local run) is a private temporary folder taken and registered there.
+none, in a local run only, is a private temporary folder taken and registered there.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="creditlens-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -49,6 +51,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)
@@ -98,10 +105,14 @@ def replace_pointer(spark: SparkSession, pointer: str, value: str) -> None:
     """Point ``pointer`` at ``value``: write a sibling file, then rename it over the old one."""
     tmp = f"{pointer}.{uuid.uuid4().hex[:8]}.tmp"
     write_text(spark, tmp, value)
-    fs, p = _fs_and_path(spark, pointer)
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(_fs_and_path(spark, tmp)[1], p)
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    option = getattr(hadoop, "Options$Rename")
+    options = context._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    target = _fs_and_path(spark, pointer)[0].makeQualified(hadoop.Path(pointer))
+    source = _fs_and_path(spark, tmp)[0].makeQualified(hadoop.Path(tmp))
+    hadoop.FileContext.getFileContext(target.toUri(), context._jsc.hadoopConfiguration()).rename(source, target, options)
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:

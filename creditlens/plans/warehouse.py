@@ -181,7 +181,7 @@ def _sorted(df: DataFrame, name: str) -> DataFrame:
     order = MART_ORDER.get(name, [])
     if not order:
         return df
-    return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order])
+    return df.coalesce(1).sortWithinPartitions(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order])
 
 
 def export_mart_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:

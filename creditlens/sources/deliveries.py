@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from creditlens.policy import REQUIRED_COLUMNS
 
-# One CSV record: quoted fields (which may hold commas, doubled quotes and line breaks) or
-# unquoted runs, up to and including the line end.
-RECORD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++)*+(?:\r?\n|\z)'
-# One field of a record: a quoted field or an unquoted run up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# A quoted field (which may hold commas, doubled quotes and line breaks). A quote opens one
+# only at the field's start; elsewhere it is an ordinary character.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD_IN_RECORD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|[^,\r\n]*+)"
+# One CSV record: fields and commas, up to and including the line end.
+RECORD_PATTERN = rf"{_FIELD_IN_RECORD}(?:,{_FIELD_IN_RECORD})*+(?:\r?\n|\z)"
+# One field of a record, empty ones included; it stands at the start or after a comma.
+FIELD_PATTERN = rf"(?<![^,])({_QUOTED}(?=,|\z)|[^,]*+)"
 LINE_END = r"\r?\n\z"
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -79,7 +82,7 @@ def read_delivered_files(tape_files: DataFrame, required: Sequence[str] = REQUIR
     files = files.select("path", "_records", *[p.alias(f"_pos_{c}") for c, p in positions.items()])
     rows = files.select(
         "path", *[f"_pos_{c}" for c in required],
-        F.posexplode(F.slice(F.col("_records"), 2, 1 << 30)).alias("_i", "_record"),
+        F.posexplode(F.slice(F.col("_records"), 2, F.size("_records"))).alias("_i", "_record"),
     )
     rows = rows.withColumn("_fields", F.transform(split_fields(F.col("_record")), unquote))
     values = {}
@@ -94,7 +97,7 @@ def read_delivered_files(tape_files: DataFrame, required: Sequence[str] = REQUIR
 def profile_source(tape_files: DataFrame) -> DataFrame:
     """Per delivered file: data records with at least one non-blank field."""
     records = split_records(_text(F.col("content")))
-    data = F.slice(records, 2, 1 << 30)
+    data = F.slice(records, 2, F.size(records))
     non_blank = F.filter(
         data, lambda r: F.exists(split_fields(r), lambda f: F.trim(unquote(f)) != "")
     )

@@ -63,10 +63,3 @@ def statement_over(name: str, table: str, replacement: str, package: str = SQL_P
     a named common table expression the caller supplies (e.g. the latest state per loan)."""
     text = statement(name, package)
     return text.replace(f"FROM {table}\n", f"FROM {replacement}\n").replace(f"FROM {table} ", f"FROM {replacement} ")
-
-
-def open_book_over_latest_state() -> str:
-    """open_book_summary over fact rows built from each loan's latest delivered row."""
-    latest = f"SELECT * EXCLUDE (loan_id, versions) FROM ({statement('latest_loan_state')})"
-    body = statement_over("open_book_summary", "loan_tape", "latest_tape")
-    return with_ctes(body, {"latest_tape": latest})

@@ -92,3 +92,12 @@ def test_quoted_fields_and_short_rows(spark):
         spark.createDataFrame([], "file_name string, bytes long, sha256 string"),
         prefix="",
     ).first()["valid"]
+
+
+def test_blank_first_fields_and_quotes_inside_fields_match_csv_module(spark):
+    lines = [",1,2", '5" pipe,x,y', '"a,""b""",,', "a,b,", ',"two\nlines",z', ",,"]
+    text = "\r\n".join(lines) + "\r\n"
+    expected = list(csv.reader(io.StringIO(text, newline="")))
+    records = spark.createDataFrame([(text,)], "t string").select(F.explode(deliveries.split_records(F.col("t"))).alias("r"))
+    got = records.select(F.transform(deliveries.split_fields(F.col("r")), deliveries.unquote)).collect()
+    assert [list(row[0]) for row in got] == expected

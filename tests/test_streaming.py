@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens import jobs
 from creditlens.operators import fact, marts
 from creditlens.operators.tape_state import latest_loan_state
 from creditlens.sources import tables
@@ -76,3 +77,12 @@ def test_delivery_quality_counts_repeats_once(spark, landing):
     for r in per_file:
         assert got[r["source_file"]]["rows"] == r["rows"]
         assert got[r["source_file"]]["repeated_rows"] == r["repeated"]
+
+
+def test_streams_read_a_tape_stored_as_a_folder(spark, sf0001):
+    tape = tables.loan_tape(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-folder-")
+    tape.repartition(3).write.parquet(f"{root}/loan_tape.parquet")
+    state = jobs.stream_tape_ingest(spark, root)
+    assert state.count() == latest_loan_state(tape).count() > 0
+    assert jobs.stream_open_book_monitor(spark, root).first() is not None
