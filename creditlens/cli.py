@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "build":
             counts = warehouse.build_warehouse(
-                spark, tables.loan_tape(spark, args.tables), tables.scenarios(spark, args.tables), args.out
+                spark, tables.clean_tape(spark, args.tables), tables.scenarios(spark, args.tables), args.out
             )
             counts.show(truncate=False)
         elif args.command == "validate-data":
@@ -56,10 +56,10 @@ def main(argv: list[str] | None = None) -> int:
             tbl = warehouse.lazy_tables(tables.loan_tape(spark, args.tables), tables.scenarios(spark, args.tables))
             report.executive_credit_review(spark, tbl, args.out)
         elif args.command == "export-web":
-            tbl = warehouse.lazy_tables(tables.loan_tape(spark, args.tables), tables.scenarios(spark, args.tables))
+            tbl = warehouse.lazy_tables(tables.clean_tape(spark, args.tables), tables.scenarios(spark, args.tables))
             warehouse.dashboard_bundle(spark, tbl, args.out)
         elif args.command == "export-csv":
-            tbl = warehouse.lazy_tables(tables.loan_tape(spark, args.tables), tables.scenarios(spark, args.tables))
+            tbl = warehouse.lazy_tables(tables.clean_tape(spark, args.tables), tables.scenarios(spark, args.tables))
             warehouse.export_mart_csv(spark, tbl, args.out).show(truncate=False)
     except (controls.GateClosed, warehouse.ContractError, loss.ScenarioError) as exc:
         print(f"error: {exc}", file=sys.stderr)

@@ -1,7 +1,7 @@
 """Runnable queries over a folder of stored input tables.
 
 Each function takes a ``SparkSession`` and the folder holding the input tables
-(``loan_tape``, ``scenarios``, ``tape_files``, ``file_manifest``) and returns a lazy
+(``loan_tape``, ``scenarios``, ``tape_files``, ``file_manifest`` and so on) and returns a lazy
 ``DataFrame``. They wire the operators together the way a scheduled job would: derive the
 fact table from the tape, then the mart, expected-loss, control or review query on top.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.operators import controls, fact, loss, marts, models, review, tape_state, vintages
+from creditlens.operators import controls, current_book, fact, loss, marts, models, review, tape_state, vintages
 from creditlens.plans import merge, report, storage, tables_out, warehouse
 from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.sources import deliveries, tables
@@ -194,7 +194,8 @@ def expected_loss_contribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return loss.high_risk_exposure(loss.expected_loss_scenarios(*_el_inputs(spark, root)))
+    f, bench, scenarios = _el_inputs(spark, root)
+    return loss.high_risk_exposure(loss.expected_loss_scenarios(f, bench, scenarios), scenarios.frame)
 
 
 def stress_sensitivity_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -307,6 +308,32 @@ def population_stability_index(spark: SparkSession, root: str) -> DataFrame:
     return vintages.population_stability_index(measure_rows(spark, root))
 
 
+def mix_adjusted_segment_risk(spark: SparkSession, root: str) -> DataFrame:
+    return vintages.mix_adjusted_segment_risk(measure_rows(spark, root))
+
+
+# The book as last delivered, every loan once.
+
+def concentration_limits(spark: SparkSession, root: str) -> DataFrame:
+    loans = current_book.current_loans(tables.loan_tape(spark, root))
+    return current_book.concentration_limits(loans, tables.read_table(spark, root, "exposure_limits"))
+
+
+def recovery_timing(spark: SparkSession, root: str) -> DataFrame:
+    loans = current_book.current_loans(tables.loan_tape(spark, root))
+    charge_offs, receipts = (tables.read_table(spark, root, name) for name in ("charge_offs", "recovery_receipts"))
+    return current_book.recovery_timing(loans, charge_offs, receipts)
+
+
+def charge_off_curves(spark: SparkSession, root: str) -> DataFrame:
+    loans = current_book.current_loans(tables.loan_tape(spark, root))
+    return current_book.charge_off_curves(loans, tables.read_table(spark, root, "charge_offs"))
+
+
+def open_book_roll_forward(spark: SparkSession, root: str) -> DataFrame:
+    return current_book.open_book_roll_forward(tables.loan_tape(spark, root))
+
+
 # Deliveries and input contract.
 
 def read_loan_tape(spark: SparkSession, root: str) -> DataFrame:
@@ -335,43 +362,37 @@ def verify_checksums(spark: SparkSession, root: str) -> DataFrame:
 
 # Build, publish and report jobs.
 
-def _stored_fact_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every table of a build over a fact table materialised once in the checkpoint folder."""
-    storage.checkpoint_root(spark)
-    tape = tables.loan_tape(spark, root)
-    scen = loss.ValidScenarios(tables.scenarios(spark, root))
-    f = fact.build_fact_loan(tape).checkpoint(eager=True)
-    bench = loss.grade_risk_benchmark(f).checkpoint(eager=True)
-    builders = warehouse.mart_frames(f, bench, scen)
-    out = {"fact_loan": f, "dim_scenario": scen.frame, "dim_grade_risk_benchmark": bench}
-    out.update({f"mart_{n}": builders[n]() for n in warehouse.MART_NAMES})
-    return out
+def _stored_tables(spark: SparkSession, tape: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Every table of a build over ``tape``, each written once and read back as Parquet."""
+    folder = storage.new_run_dir(spark, "build_tables")
+    return warehouse.stage_tables(spark, tape, tables.scenarios(spark, root), folder)
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish every table from the deliveries that are fit for publishing."""
     out = storage.new_run_dir(spark, "warehouse")
     return warehouse.build_warehouse(
-        spark, tables.loan_tape(spark, root), tables.scenarios(spark, root), out
+        spark, tables.clean_tape(spark, root), tables.scenarios(spark, root), out
     )
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.table_row_counts(_stored_fact_tables(spark, root))
+    return warehouse.table_row_counts(_stored_tables(spark, tables.loan_tape(spark, root), root))
 
 
 def export_mart_csv(spark: SparkSession, root: str) -> DataFrame:
     out = storage.new_run_dir(spark, "mart_csv")
-    return warehouse.export_mart_csv(spark, _stored_fact_tables(spark, root), out)
+    return warehouse.export_mart_csv(spark, _stored_tables(spark, tables.clean_tape(spark, root), root), out)
 
 
 def export_dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
     out = storage.new_run_dir(spark, "dashboard")
-    return warehouse.dashboard_bundle(spark, _stored_fact_tables(spark, root), f"{out}/dashboard.json")
+    return warehouse.dashboard_bundle(spark, _stored_tables(spark, tables.clean_tape(spark, root), root), f"{out}/dashboard.json")
 
 
 def executive_credit_review(spark: SparkSession, root: str) -> DataFrame:
     out = storage.new_run_dir(spark, "review")
-    return report.executive_credit_review(spark, _stored_fact_tables(spark, root), f"{out}/executive_review.md")
+    return report.executive_credit_review(spark, _stored_tables(spark, tables.loan_tape(spark, root), root), f"{out}/executive_review.md")
 
 
 def merge_tape_deliveries(spark: SparkSession, root: str) -> DataFrame:

@@ -335,10 +335,14 @@ def expected_loss_contribution(detail: DataFrame) -> DataFrame:
     )
 
 
-def high_risk_exposure(detail: DataFrame, grades: Sequence[str] = ("E", "F", "G")) -> DataFrame:
-    """Open-book exposure and expected loss in the high-risk grades, per scenario."""
+def high_risk_exposure(detail: DataFrame, scenarios: DataFrame, grades: Sequence[str] = ("E", "F", "G")) -> DataFrame:
+    """Open-book exposure and expected loss in the high-risk grades, one row for each of ``scenarios``.
+
+    ``detail`` comes from :func:`expected_loss_scenarios`. Without scorable loans counts are 0
+    and sums NULL.
+    """
     tail = F.col("grade").isin(*grades)
-    agg = detail.groupBy("scenario_key").agg(
+    agg = scenarios.select("scenario_key").join(detail, "scenario_key", "left").groupBy("scenario_key").agg(
         F.coalesce(sum_where(tail, "loans"), F.lit(0).cast("long")).alias("high_risk_loans"),
         sum_where(tail, "exposure_at_default").alias("high_risk_ead"),
         sum_where(tail, "expected_loss").alias("high_risk_expected_loss"),
@@ -373,6 +377,8 @@ def stress_sensitivity_curve(
         F.sum(F.col("ead") * F.col("_pd") * F.col("benchmark_lgd")).alias("expected_loss"),
         sum_where(F.col("_pd") == 1.0, "ead").alias("_capped"),
     )
+    # An empty scorable book still has a row for each multiplier.
+    agg = grid.join(agg, "pd_multiplier", "left").withColumn("loans", F.coalesce("loans", F.lit(0).cast("long")))
     return agg.select(
         "pd_multiplier", "loans", "exposure_at_default", "expected_loss",
         safe_ratio("expected_loss", "exposure_at_default").alias("expected_loss_rate"),

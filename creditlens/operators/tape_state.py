@@ -49,7 +49,7 @@ def loan_rows(tape: DataFrame) -> DataFrame:
     return tape.where(~is_junk_row() & usable_id().isNotNull()).withColumn("loan_id", usable_id())
 
 
-def _landing_order() -> Column:
+def landing_order() -> Column:
     return F.struct(F.col("loaded_at"), F.col("source_file"), F.col("source_line"))
 
 
@@ -60,7 +60,7 @@ def latest_loan_state(tape: DataFrame) -> DataFrame:
     rows = loan_rows(tape)
     agg = rows.groupBy("loan_id").agg(
         F.count_distinct(row_digest(fields)).alias("versions"),
-        F.max_by(F.struct(*[F.col(c) for c in cols]), _landing_order()).alias("_latest"),
+        F.max_by(F.struct(*[F.col(c) for c in cols]), landing_order()).alias("_latest"),
     )
     return agg.select("loan_id", "versions", *[F.col(f"_latest.{c}").alias(c) for c in cols])
 
@@ -71,8 +71,8 @@ def status_transition_matrix(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -
     rows = loan_rows(tape)
     per_loan = rows.groupBy("loan_id").agg(
         F.count_distinct(row_digest(fields)).alias("_versions"),
-        F.min_by(F.struct(F.col("loan_status")), _landing_order()).alias("_first"),
-        F.max_by(F.struct(F.col("loan_status"), F.col("funded_amnt")), _landing_order()).alias("_last"),
+        F.min_by(F.struct(F.col("loan_status")), landing_order()).alias("_first"),
+        F.max_by(F.struct(F.col("loan_status"), F.col("funded_amnt")), landing_order()).alias("_last"),
     ).where(F.col("_versions") >= 2)
     pairs = per_loan.select(
         F.trim(F.col("_first.loan_status")).alias("from_status"),

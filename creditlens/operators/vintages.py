@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.measures import count_where, default_measures, default_ratios, pp_change, safe_ratio, sum_where
 from creditlens.operators.fact import in_population
+from creditlens.operators.marts import PERFORMANCE_DIMENSIONS, stack_segments
 
 
 def vintage_retention(fact: DataFrame) -> DataFrame:
@@ -121,3 +122,35 @@ def population_stability_index(fact: DataFrame, features: dict[str, str] | None
     return psi.select(
         "feature", "issue_year", (F.col("issue_year") - 1).alias("base_year"), "psi", "categories"
     )
+
+
+def mix_adjusted_segment_risk(fact: DataFrame, dimensions: dict[str, str] | None = None) -> DataFrame:
+    """Whether a segment's default rate still stands out once vintage and grade are allowed for.
+
+    Each matured loan is expected to default at the rate of its issue year and grade (loans
+    without a grade are one of their own). A segment whose defaults exceed both the
+    portfolio's rate and this expectation, or fall below both, ``persists``.
+    """
+    dims = dimensions or {t: c for t, c in PERFORMANCE_DIMENSIONS.items() if t not in ("grade", "sub_grade")}
+    cell = ["issue_year", "grade"]
+    matured = fact.where(in_population("fully_matured"))
+    cells = stack_segments(matured, dims, [*cell, "is_default_strict"]).groupBy("segment_type", "segment_value", *cell).agg(
+        F.count(F.lit(1)).alias("loans"), count_where(F.col("is_default_strict")).alias("defaults")
+    )
+    # Every dimension covers the whole population, so its cells also hold the rates to expect.
+    whole = Window.partitionBy("segment_type", *cell)
+    expected = F.col("loans") * safe_ratio(F.sum("defaults").over(whole), F.sum("loans").over(whole))
+    segments = cells.withColumn("expected", expected).groupBy("segment_type", "segment_value").agg(
+        F.sum("loans").alias("loans"), F.sum("defaults").alias("defaults"), F.sum("expected").alias("expected_defaults")
+    )
+    per_type = Window.partitionBy("segment_type")
+    segments = segments.withColumn("_portfolio", safe_ratio(F.sum("defaults").over(per_type), F.sum("loans").over(per_type)))
+    rate = safe_ratio("defaults", "loans")
+    raw, adjusted = pp_change("_portfolio", rate), F.col("adjusted_difference_pp")
+    return segments.where(F.col("segment_value").isNotNull()).withColumn(
+        "adjusted_difference_pp", 100 * (F.col("defaults") - F.col("expected_defaults")) / F.col("loans")
+    ).select(
+        "segment_type", "segment_value", "loans", "defaults", safe_ratio(rate, "_portfolio").alias("risk_multiple"),
+        "expected_defaults", safe_ratio("defaults", "expected_defaults").alias("adjusted_risk_multiple"),
+        "adjusted_difference_pp", (((raw > 0) & (adjusted > 0)) | ((raw < 0) & (adjusted < 0))).alias("persists"),
+    )

@@ -66,6 +66,7 @@ def check_tape_schema(tape: DataFrame) -> None:
 
 def mart_frames(
     fact: DataFrame, benchmark: DataFrame, scenarios: loss.ValidScenarios, read: Callable[[str], DataFrame] | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> dict[str, Callable[[], DataFrame]]:
     """Builders for every mart over a fact table; ``read`` gives already-stored marts."""
     def stored(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
@@ -77,7 +78,7 @@ def mart_frames(
     open_book = stored("open_book_summary", lambda: marts.open_book_summary(fact))
     economics = stored("credit_economics_summary", lambda: marts.credit_economics_summary(fact))
     return {
-        "data_quality_summary": lambda: marts.data_quality_summary(fact),
+        "data_quality_summary": lambda: marts.data_quality_summary(fact, policy),
         "executive_summary": lambda: marts.executive_summary(fact),
         "vintage_performance": lambda: marts.vintage_performance(fact),
         "segment_performance": lambda: marts.segment_performance(fact),
@@ -88,7 +89,7 @@ def mart_frames(
         "expected_loss_scenarios": lambda: loss.expected_loss_scenarios(fact, benchmark, scenarios),
         "expected_loss_summary": lambda: loss.expected_loss_summary(el_detail()),
         "reconciliation_checks": lambda: controls.reconciliation_checks(
-            fact, open_book(), el_summary(), economics()
+            fact, open_book(), el_summary(), economics(), policy
         ),
     }
 
@@ -98,7 +99,7 @@ def lazy_tables(tape: DataFrame, scenarios: DataFrame, policy: Policy = DEFAULT_
     fact = fact_ops.build_fact_loan(tape, policy)
     scen = loss.ValidScenarios(scenarios)
     bench = loss.grade_risk_benchmark(fact, policy)
-    builders = mart_frames(fact, bench, scen)
+    builders = mart_frames(fact, bench, scen, policy=policy)
     out = {"fact_loan": fact, "dim_scenario": scen.frame, "dim_grade_risk_benchmark": bench}
     out.update({f"mart_{n}": builders[n]() for n in MART_NAMES})
     return out
@@ -135,6 +136,27 @@ def published_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]
             if not name.startswith("_")}
 
 
+def stage_tables(
+    spark: SparkSession, tape: DataFrame, scenarios: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY,
+) -> dict[str, DataFrame]:
+    """Write the fourteen tables of a build below ``folder`` and return them as stored.
+
+    The tape is parsed once, for the fact table; every other table reads the stored ones.
+    """
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}")
+
+    _write(fact_ops.build_fact_loan(tape, policy), f"{folder}/fact_loan")
+    fact = read("fact_loan")
+    _write(loss.ValidScenarios(scenarios).frame, f"{folder}/dim_scenario")
+    _write(loss.grade_risk_benchmark(fact, policy), f"{folder}/dim_grade_risk_benchmark")
+    stored_scenarios = loss.ValidScenarios(read("dim_scenario"))
+    builders = mart_frames(fact, read("dim_grade_risk_benchmark"), stored_scenarios, lambda n: read(f"mart_{n}"), policy)
+    for name in MART_NAMES:
+        _write(builders[name](), f"{folder}/mart_{name}")
+    return {n: read(n) for n in ("fact_loan", "dim_scenario", "dim_grade_risk_benchmark", *(f"mart_{n}" for n in MART_NAMES))}
+
+
 def build_warehouse(
     spark: SparkSession, tape: DataFrame, scenarios: DataFrame, out_root: str, policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
@@ -144,28 +166,13 @@ def build_warehouse(
     failed checks when the build gate does not open; the published build is then unchanged.
     """
     check_tape_schema(tape)
-    scen = loss.ValidScenarios(scenarios)
     build_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
     staging = f"{out_root}/_staging/{build_id}"
     storage.mkdirs(spark, staging)
+    staged = stage_tables(spark, tape, scenarios, staging, policy)
+    controls.assert_gate_open(staged["mart_reconciliation_checks"], null_fails=False)
 
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{staging}/{name}")
-
-    _write(fact_ops.build_fact_loan(tape, policy), f"{staging}/fact_loan")
-    fact = read("fact_loan")
-    _write(scen.frame, f"{staging}/dim_scenario")
-    _write(loss.grade_risk_benchmark(fact, policy), f"{staging}/dim_grade_risk_benchmark")
-    bench = read("dim_grade_risk_benchmark")
-    stored_scen = loss.ValidScenarios(read("dim_scenario"))
-    builders = mart_frames(fact, bench, stored_scen, read=lambda n: read(f"mart_{n}"))
-    for name in MART_NAMES:
-        _write(builders[name](), f"{staging}/mart_{name}")
-
-    controls.assert_gate_open(read("mart_reconciliation_checks"), null_fails=False)
-
-    names = ["fact_loan", "dim_scenario", "dim_grade_risk_benchmark", *[f"mart_{n}" for n in MART_NAMES]]
-    counts = table_row_counts({n: read(n) for n in names}, names).collect()
+    counts = table_row_counts(staged, list(staged)).collect()
     storage.mkdirs(spark, f"{out_root}/builds")
     final = f"{out_root}/builds/{build_id}"
     if not storage.rename(spark, staging, final):

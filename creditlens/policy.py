@@ -1,4 +1,4 @@
-"""Credit policy: the dates, status sets, loss parameters, bands and scenarios a build uses.
+"""Credit policy: the dates, status sets, loss parameters and bands a build uses.
 
 Every operator takes a :class:`Policy` (or the piece of it it needs) as an argument, so a
 different book or a different cut-off date is a new ``Policy`` value, not a code change.
@@ -9,7 +9,6 @@ The defaults below describe a consumer-loan book observed in April 2019 with a
 from __future__ import annotations
 
 import datetime as dt
-import math
 from dataclasses import dataclass, field
 
 # Raw tape columns every delivery must carry, in contract order.
@@ -59,20 +58,6 @@ DEFAULT_BANDS: dict[str, Band] = {
 }
 
 
-@dataclass(frozen=True)
-class Scenario:
-    key: str
-    name: str
-    pd_multiplier: float
-
-
-DEFAULT_SCENARIOS: tuple[Scenario, ...] = (
-    Scenario("baseline", "Baseline", 1.00),
-    Scenario("moderate", "Moderate Deterioration", 1.25),
-    Scenario("severe", "Severe Deterioration", 1.50),
-)
-
-
 @dataclass(frozen=True)
 class Policy:
     """Everything a build needs besides the data."""
@@ -90,7 +75,6 @@ class Policy:
     allowed_terms: tuple[int, ...] = (36, 60)
     cash_tolerance: float = 0.02
     bands: dict[str, Band] = field(default_factory=lambda: dict(DEFAULT_BANDS))
-    scenarios: tuple[Scenario, ...] = DEFAULT_SCENARIOS
 
     def __post_init__(self) -> None:
         if not 0 < self.fallback_lgd <= 1:
@@ -99,11 +83,6 @@ class Policy:
             raise ValueError("pd_smoothing_observations must be positive")
         if not self.lgd_smoothing_exposure > 0:
             raise ValueError("lgd_smoothing_exposure must be positive")
-        if not self.scenarios or self.scenarios[0].key != "baseline":
-            raise ValueError("scenarios must be non-empty and start with 'baseline'")
-        for s in self.scenarios:
-            if not (s.pd_multiplier > 0) or math.isnan(s.pd_multiplier):
-                raise ValueError(f"scenario {s.key!r} needs a positive multiplier")
         if not self.allowed_terms:
             raise ValueError("allowed_terms must not be empty")
 

@@ -31,6 +31,11 @@ def loan_tape(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "loan_tape")
 
 
+def clean_tape(spark: SparkSession, root: str) -> DataFrame:
+    """Tape rows fit for publishing: every loan once, cash flows reconciled."""
+    return read_table(spark, root, "clean_tape")
+
+
 def scenarios(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "scenarios")
 

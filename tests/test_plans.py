@@ -9,30 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlens.operators import controls
-from creditlens.operators.marts import cash_gap
 from creditlens.operators.tape_state import latest_loan_state
 from creditlens.plans import merge, warehouse
 from creditlens.policy import LANDING_COLUMNS
 from creditlens.sources import tables
-from creditlens.functions.parsing import parse_decimal
-
-
-def _clean_tape(tape):
-    """Latest state per loan, keeping only rows whose cash flows reconcile."""
-    latest = latest_loan_state(tape).drop("loan_id", "versions")
-    parsed = latest.withColumns({
-        "total_payment": parse_decimal("total_pymnt"), "principal_received": parse_decimal("total_rec_prncp"),
-        "interest_received": parse_decimal("total_rec_int"), "late_fees_received": parse_decimal("total_rec_late_fee"),
-        "recoveries": parse_decimal("recoveries"),
-    })
-    ok = parsed.where(~(F.abs(cash_gap()) > 0.02).eqNullSafe(True))
-    return ok.select(*tape.columns)
 
 
 @pytest.fixture(scope="module")
 def inputs(spark, sf001):
     tape = tables.loan_tape(spark, sf001)
-    return tape, _clean_tape(tape), tables.scenarios(spark, sf001)
+    return tape, tables.clean_tape(spark, sf001), tables.scenarios(spark, sf001)
 
 
 def test_build_publishes_clean_tape_and_exports(spark, inputs):
