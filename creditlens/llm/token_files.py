@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from creditlens.llm.components import stored
-from creditlens.llm.vocabulary import ChunkedEncoder, Merges, read_tokenizer, tokenizer_path
+from creditlens.llm.vocabulary import ChunkedEncoder, Merges, byte_letters, read_tokenizer, tokenizer_path
 from creditlens.llm.workers import ship_package
 from creditlens.plans import storage
 from creditlens.sources import tables
@@ -41,20 +41,34 @@ DICTIONARY_BYTES = 64 * 1024
 _MAGIC = b"TOKF"
 _FOOTER = "<qq32s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
-_TEXTS = 500
+_TEXTS = 2000
 
 
 @lru_cache(maxsize=1)
 def text_encoder(content: str) -> ChunkedEncoder:
     """Encodes whole texts with the tokenizers library; chunks met before are remembered, also between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(content)
+    tokenizer, merges = Tokenizer.from_str(content), Merges(content)
+    space = byte_letters()[ord(" ")]
+    opens = np.zeros(merges.size, bool)
+    opens[[number for token, number in merges.ids.items() if token.startswith(space)]] = True
 
-    def encode(texts: list[str], chunks: bool) -> list[bytes]:
+    def encode_each(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    return ChunkedEncoder(encode, Merges(content).special)
+    def encode(texts: list[str], chunks: bool) -> list[bytes]:
+        if not chunks or not texts:
+            return encode_each(texts)
+        # One call for all chunks: a chunk's only space is its first character, so a token that opens
+        # with a space opens a chunk. A special token that takes in a space breaks the count.
+        joined = encode_each(["".join(texts)])[0]
+        starts = (np.flatnonzero(opens[np.frombuffer(joined, "<u4")]) * 4).tolist()
+        if len(starts) != len(texts):
+            return encode_each(texts)
+        return [joined[a:b] for a, b in zip(starts, [*starts[1:], len(joined)])]
+
+    return ChunkedEncoder(encode, merges.special)
 
 
 def _dictionary(samples: list[bytes]) -> bytes:

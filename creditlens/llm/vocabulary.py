@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CACHED_CHUNKS = 500_000
-_GROUP_CHARS = 1 << 20
+_GROUP_CHARS = 1 << 22
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -116,6 +117,20 @@ def _pairs_within(merges: Merges, symbols: np.ndarray, word: np.ndarray) -> tupl
     return rank, made
 
 
+def _joined(found: list[bytes], at: np.ndarray, skipped: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The 32-bit ids ``found[i]`` for each i of ``at``, one after another, and the byte at which each ends.
+
+    The places of ``at`` listed in ``skipped`` add nothing.
+    """
+    size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    start = np.cumsum(size) - size
+    taken = size[at]
+    taken[skipped] = 0
+    ends = np.cumsum(taken)
+    source = np.repeat(start[at] - ends + taken, taken) + np.arange(ends[-1])
+    return np.frombuffer(b"".join(found), "<u4")[source].tobytes(), ends * 4
+
+
 class ChunkedEncoder:
     """Encodes texts as little-endian 32-bit ids, remembering the ids of space-separated chunks.
 
@@ -141,23 +156,36 @@ class ChunkedEncoder:
         yield from self._group(group)
 
     def _group(self, texts: list[str]) -> Iterator[bytes]:
+        if not texts:
+            return
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        chunks = parts.flatten().dictionary_encode()
+        offsets, at = parts.offsets.to_numpy(), chunks.indices.to_numpy()
+        first = offsets[:-1]
+        found = self._chunk_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        odd = np.array([x is None for x in found])[at]
+        odd[first] = False
+        packed, ends = _joined([x or b"" for x in found], at, first)
+        ends = ends[offsets[1:] - 1].tolist()
+        heads = chunks.dictionary.take(chunks.indices.take(pa.array(first))).to_pylist()
+        rows = zip(texts, heads, self._encode(heads, False), np.logical_or.reduceat(odd, first).tolist(), [0, *ends], ends)
+        for text, head, head_ids, whole, start, end in rows:
+            if any(x in text for x in self._special):
+                yield self._whole(text)
+            elif whole or head[-1:].isspace():
+                yield self._encode([text], False)[0]
+            else:
+                yield head_ids + packed[start:end]
+
+    def _chunk_ids(self, chunks: list[str]) -> list[bytes | None]:
+        """Ids of each chunk with a space in front; None where white space touches that or the next space."""
         if len(self._known) > CACHED_CHUNKS:
             self._known.clear()
-        chunks = [text.split(" ") for text in texts]
-        new = set(chain.from_iterable(chunks)).difference(self._known)
-        plain = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
+        new = [x for x in chunks if x not in self._known]
+        plain = [x for x in new if x and x == x.strip()]
         self._known.update(dict.fromkeys(new))
         self._known.update(zip(plain, self._encode([f" {x}" for x in plain], True)))
-        heads = self._encode([x[0] for x in chunks], False)
-        for text, parts, head in zip(texts, chunks, heads):
-            special = any(x in text for x in self._special)
-            if not special and not parts[0][-1:].isspace():
-                try:
-                    yield head + b"".join(map(self._known.__getitem__, parts[1:]))
-                    continue
-                except TypeError:
-                    pass
-            yield self._whole(text) if special else self._encode([text], False)[0]
+        return list(map(self._known.__getitem__, chunks))
 
     def _whole(self, text: str) -> bytes:
         """Encode a text that holds strings of special tokens: each becomes its own id."""
