@@ -38,10 +38,9 @@ def _numbered(spark: SparkSession, root: str, raw: tuple[str, ...] | None = None
 
 # Loan-level transforms, each reported with its row key.
 
-def build_fact_loan(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table, written as a stored table (replacing any previous version) and read back."""
-    out = storage.new_run_dir(spark, "fact_loan")
-    return tables_out.replace_table(spark, fact_rows(spark, root), out)
+def build_fact_loan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The fact table, stored under ``out`` in place of any previous version and read back."""
+    return tables_out.replace_table(spark, fact_rows(spark, root), out or storage.new_run_dir(spark, "fact_loan"))
 
 
 def assign_loan_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -368,11 +367,10 @@ def _stored_tables(spark: SparkSession, tape: DataFrame, root: str) -> dict[str,
     return warehouse.stage_tables(spark, tape, tables.scenarios(spark, root), folder)
 
 
-def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Build and publish every table from the deliveries that are fit for publishing."""
-    out = storage.new_run_dir(spark, "warehouse")
+def build_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build every table from the deliveries that are fit for publishing, and publish them under ``out``."""
     return warehouse.build_warehouse(
-        spark, tables.clean_tape(spark, root), tables.scenarios(spark, root), out
+        spark, tables.clean_tape(spark, root), tables.scenarios(spark, root), out or storage.new_run_dir(spark, "warehouse")
     )
 
 
@@ -395,13 +393,14 @@ def executive_credit_review(spark: SparkSession, root: str) -> DataFrame:
     return report.executive_credit_review(spark, _stored_tables(spark, tables.loan_tape(spark, root), root), f"{out}/executive_review.md")
 
 
-def merge_tape_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    state = storage.new_run_dir(spark, "loan_state")
-    return merge.merge_tape_deliveries(spark, tables.loan_tape(spark, root), state)
+def merge_tape_deliveries(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Apply the deliveries that the loan state under ``state`` does not hold yet."""
+    return merge.merge_tape_deliveries(spark, tables.loan_tape(spark, root), state or storage.new_run_dir(spark, "loan_state"))
 
 
 # Streams over the landed tape. The stored tape table is read as a file stream; every
-# row is processed, and the result is the stored state once the stream has caught up.
+# row is processed, and the result is the stored state once the stream has caught up. A run
+# that is given the ``state`` folder of an earlier one reads only what has landed since.
 
 def _tape_stream(spark: SparkSession, root: str):
     schema = tables.loan_tape(spark, root).schema
@@ -411,8 +410,8 @@ def _tape_stream(spark: SparkSession, root: str):
     return tape_stream.landed_rows(spark, root, schema, glob="loan_tape.parquet")
 
 
-def stream_tape_ingest(spark: SparkSession, root: str) -> DataFrame:
-    run = storage.new_run_dir(spark, "tape_stream")
+def stream_tape_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    run = state or storage.new_run_dir(spark, "tape_stream")
     rows = _tape_stream(spark, root)
     tape_stream.run_to_completion(
         lambda: tape_stream.start_loan_state_stream(rows, f"{run}/state", f"{run}/checkpoint")
@@ -420,8 +419,8 @@ def stream_tape_ingest(spark: SparkSession, root: str) -> DataFrame:
     return tape_stream.loan_state_table(spark, f"{run}/state", rows.columns)
 
 
-def stream_open_book_monitor(spark: SparkSession, root: str) -> DataFrame:
-    run = storage.new_run_dir(spark, "open_book_stream")
+def stream_open_book_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    run = state or storage.new_run_dir(spark, "open_book_stream")
     rows = _tape_stream(spark, root)
     tape_stream.run_to_completion(
         lambda: tape_stream.start_loan_state_stream(rows, f"{run}/state", f"{run}/checkpoint", monitor=True)
@@ -430,8 +429,8 @@ def stream_open_book_monitor(spark: SparkSession, root: str) -> DataFrame:
     return latest.orderBy(F.col(tape_stream.BATCH_COLUMN).desc()).limit(1).drop(tape_stream.BATCH_COLUMN)
 
 
-def stream_delivery_quality(spark: SparkSession, root: str) -> DataFrame:
-    run = storage.new_run_dir(spark, "delivery_stream")
+def stream_delivery_quality(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    run = state or storage.new_run_dir(spark, "delivery_stream")
     rows = _tape_stream(spark, root)
     tape_stream.run_to_completion(
         lambda: tape_stream.start_delivery_quality_stream(rows, f"{run}/quality", f"{run}/checkpoint")

@@ -86,3 +86,20 @@ def test_streams_read_a_tape_stored_as_a_folder(spark, sf0001):
     state = jobs.stream_tape_ingest(spark, root)
     assert state.count() == latest_loan_state(tape).count() > 0
     assert jobs.stream_open_book_monitor(spark, root).first() is not None
+
+
+def test_jobs_resume_from_their_state_folder(spark, landing):
+    """Half of the deliveries land, the jobs run; the rest lands, they run again: nothing lost or doubled."""
+    _, paths = landing
+    root = tempfile.mkdtemp(prefix="run-resume-")
+    table = f"{root}/loan_tape.parquet"
+    half = len(paths) // 2
+    _land(spark, paths[:half], table)
+    first = jobs.merge_tape_deliveries(spark, root, f"{root}/merged").count()
+    jobs.stream_delivery_quality(spark, root, f"{root}/quality")
+    _land(spark, paths[half:], table)
+    log = jobs.merge_tape_deliveries(spark, root, f"{root}/merged")
+    assert (first, log.count()) == (half, len(paths))
+    assert rows_of_spark(jobs.merge_tape_deliveries(spark, root, f"{root}/merged")) == rows_of_spark(log)
+    resumed = jobs.stream_delivery_quality(spark, root, f"{root}/quality")
+    assert_rows_match(rows_of_spark(resumed), rows_of_spark(jobs.stream_delivery_quality(spark, root)))
