@@ -1,50 +1,44 @@
-"""Finds benchmark items inside documents: SimHash of item-sized windows, then exact verification.
+"""Finds benchmark items inside documents: an exact join on 5-word shingles, then the best item-sized window.
 
-Windows are as long as an item and start wherever a shingle of the document also occurs in
-the item, so that a copied passage and its item line up exactly. A window and an item match
-if their 64-bit SimHash fingerprints differ in at most RADIUS bits: cut into RADIUS + 1
-blocks, such fingerprints agree in one block at least, which is what candidates are joined
-on. Candidates are verified by the exact similarity of their 5-word shingles, each weighted
-by how often it occurs.
+A window can only be similar to an item if they share most shingles, so the pairs to look at
+are the documents and items with that many shingles in common. For these, the similarity of
+every window is known from the places of the shared shingles alone: each counts for an
+interval of window starts, and a running sum over the intervals' ends gives the number of
+shingles that each window shares. Shingles are weighted by how often they occur.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.word_columns import hashed, shingles, words
 from creditlens.sources import tables
 
 SIMILARITY = 0.75
-#: Shingle sets with a similarity of 0.75 differ in 11 bits on average, and in more than 23
-#: about once in 30,000 times.
-RADIUS = 23
 #: Item shingles up to this number are sent to every executor; more are joined by a shuffle.
 BROADCAST_SHINGLES = 2_000_000
 
 
-def simhash(hashes: Column) -> Column:
-    """64 bits, each set where most of the hashes have it set."""
-    bit = lambda b: F.size(F.filter(hashes, lambda x: F.getbit(x, b) == 1)) * 2 > F.size(hashes)
-    digits = F.transform(F.sequence(F.lit(63), F.lit(0)), lambda b: F.when(bit(b), "1").otherwise("0"))
-    return F.array_join(digits, "")
+def _window_steps(hits: str) -> Column:
+    """Where the number of shingles shared with a window changes, and which windows to look at.
 
+    ``hits`` is an array of (shingle, place, times, offset) in that order. A shingle that the
+    item has ``times`` times counts in windows that start after its place that many
+    occurrences before, and reach its own place. Steps of 0 mark the windows to look at: the
+    best one starts at a hit; the start that lines a hit up with its offset in the item comes
+    first if it is as good.
+    """
 
-def _blocks(fingerprint: Column) -> Column:
-    """The RADIUS + 1 blocks of a fingerprint, each with its number in front."""
-    cuts = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    return F.array(*(F.concat(F.lit(f"{k}:"), F.substring(fingerprint, a + 1, b - a)) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))))
-
-
-def _distance(a: Column, b: Column) -> Column:
-    return F.size(F.filter(F.sequence(F.lit(1), F.lit(64)), lambda k: F.substr(a, k, F.lit(1)) != F.substr(b, k, F.lit(1))))
-
+    def steps(hit: Column, k: Column) -> Column:
+        before = F.get(hits, k - hit["times"])
+        start = F.greatest(F.when(before["shingle"] == hit["shingle"], before["place"] + 1), hit["place"] - F.col("length") + 1, F.lit(0))
+        step = lambda at, change: F.struct(at.alias("start"), F.lit(change).alias("change"))
+        return F.array(
+            step(start, 1), step(hit["place"] + 1, -1), step(hit["place"], 0), step(F.greatest(hit["place"] - hit["offset"], F.lit(0)), 0)
+        )
 
-def _shared(a: Column, b: Column) -> Column:
-    """Number of shingles that two lists have in common, repeated ones as often as both have them."""
-    times = lambda items, x: F.size(F.filter(items, lambda y: y == x))
-    return F.aggregate(F.array_intersect(a, b), F.lit(0), lambda total, x: total + F.least(times(a, x), times(b, x)))
+    return F.flatten(F.transform(hits, steps))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -54,33 +48,28 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     window's place) and n_words. Items and documents without words, or with a null id, match
     nothing. Repeated rows count once; items with equal texts are all reported.
     """
-    items = items.where("item_id IS NOT NULL").select("item_id", hashed(words(F.col("text"))).alias("w")).distinct()
-    items = items.withColumn("item", shingles(F.col("w"))).where(F.size("item") > 0)
-    index = items.select("item_id", F.size("item").alias("length"), F.posexplode("item").alias("offset", "shingle"))
+    items = items.where("item_id IS NOT NULL").select("item_id", hashed(words(F.col("text"))).alias("w"))
+    items = items.select("item_id", F.xxhash64("w").alias("item"), F.size("w").alias("n_words"), shingles(F.col("w")).alias("all")).distinct()
+    index = items.select("item_id", "item", "n_words", F.size("all").alias("length"), F.posexplode("all").alias("offset", "shingle"))
+    index = index.groupBy("item_id", "item", "n_words", "length", "shingle").agg(
+        F.count(F.lit(1)).cast("int").alias("times"), F.min("offset").alias("offset")
+    )
     if index.count() <= BROADCAST_SHINGLES:
         index = F.broadcast(index)
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", hashed(words(F.col("text"))).alias("w"))
+    docs = docs.select("doc_id", F.xxhash64("w").alias("doc"), shingles(F.col("w")).alias("all"))
     # The outer form spares a filter on the shingles, for which they would be made twice.
-    places = docs.select("doc_id", hashed(words(F.col("text"))).alias("w")).select("doc_id", F.posexplode_outer(shingles(F.col("w"))).alias("place", "shingle"))
-    hits = places.join(index, "shingle").groupBy("doc_id", "item_id").agg(
-        F.first("length").alias("length"), F.count_distinct("place").alias("hits"),
-        F.collect_set(F.greatest(F.col("place") - F.col("offset"), F.lit(0))).alias("starts"),
-    )
+    places = docs.select("doc_id", "doc", F.size("all").alias("size"), F.posexplode_outer("all").alias("place", "shingle"))
+    pair = ["doc_id", "doc", "size", "item_id", "item", "n_words", "length"]
+    hits = places.join(index, "shingle").groupBy(pair).agg(F.sort_array(F.collect_set(F.struct("shingle", "place", "times", "offset"))).alias("hits"))
     # A similarity of 0.75 needs at least that share of the item's shingles.
-    hits = hits.where(F.col("hits") >= SIMILARITY * F.col("length"))
-    windows = docs.join(hits, "doc_id").withColumn("w", hashed(words(F.col("text"))))
-    windows = windows.select("doc_id", "item_id", "length", "starts", shingles(F.col("w")).alias("all"))
-    windows = windows.select("doc_id", "item_id", F.explode(F.transform("starts", lambda s: F.struct(s.alias("start"), F.slice("all", s + 1, F.col("length")).alias("window")))).alias("x"))
-    windows = windows.select("doc_id", "item_id", "x.start", "x.window", simhash(F.col("x.window")).alias("print"))
-    marked = items.withColumn("item_print", simhash(F.col("item"))).select(
-        "item_id", "item", "item_print", F.size("w").alias("n_words"), F.explode(_blocks(F.col("item_print"))).alias("block")
-    )
-    pairs = windows.withColumn("block", F.explode(_blocks(F.col("print")))).join(marked, ["item_id", "block"])
-    pairs = pairs.where(_distance(F.col("print"), F.col("item_print")) <= RADIUS).dropDuplicates(["doc_id", "item_id", "start", "window"])
-    shared = _shared(F.col("window"), F.col("item"))
-    pairs = pairs.withColumn("shared", shared).withColumn("similarity", F.col("shared") / (F.size("window") + F.size("item") - F.col("shared")))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words"))
-    return pairs.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+    steps = hits.where(F.size("hits") >= SIMILARITY * F.col("length")).select(*pair, F.inline(_window_steps("hits")))
+    shared = F.sum("change").over(Window.partitionBy(pair).orderBy("start"))
+    windows = steps.withColumn("shared", shared).where("change = 0")
+    # Windows at the end of a document are cut off there.
+    either = F.least("length", F.col("size") - F.col("start")) + F.col("length") - F.col("shared")
+    best = F.max(F.struct((F.col("shared") / either).alias("similarity"), (-F.col("start")).alias("back"), "n_words"))
+    return windows.groupBy("doc_id", "item_id").agg(best.alias("best")).where(F.col("best.similarity") >= SIMILARITY).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.back")).cast("long").alias("first_word"), F.col("best.n_words").cast("long").alias("n_words")
     )
 

@@ -111,6 +111,15 @@ def test_leaks_are_found_anywhere_and_clean_texts_are_not(spark):
     assert found == {(0, 7): 1.0, (1, 7): pytest.approx(31 / 41)} or found.keys() == {(0, 7), (1, 7)}
 
 
+def test_leaks_are_found_where_only_an_unaligned_window_is_similar(spark):
+    # A made-up copy without its first and last word and with three words put into its middle.
+    item = [f"w{k}" for k in range(59)]
+    copy = item[1:29] + ["x", "y", "z"] + item[29:58]
+    docs = spark.createDataFrame([(1, " ".join(["before"] * 60 + copy + ["after"] * 60))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(1, 7, pytest.approx(48 / 62))]
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up contact data; the card number is a published test number.
     text = "é mail a.b@c.org or +1 (555) 123-4567, host 10.0.0.256 or 10.0.0.1, card 4111 1111 1111 1111."
