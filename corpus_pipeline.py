@@ -24,14 +24,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.score(spark, docs, model).where(F.col("toxicity") < toxicity.TOXIC).select(docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add a number of its own to each row with a doc_id, in the order of doc_id and then the other columns."""
+    ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    if ids.where("count > 1").isEmpty():
+        return docs.withColumn("row_number", F.col("doc_id"))
+    rows = docs.orderBy("doc_id", *(c for c in docs.columns if c != "doc_id")).withColumn("row_number", F.monotonically_increasing_id())
+    rows = rows.withColumn("row_number", F.when(F.col("doc_id").isNotNull(), F.col("row_number")))
+    return stored(spark, rows, storage.new_run_dir(spark, "corpus-rows"), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest doc_id.
 
-    Documents without a doc_id are in no group and stay.
+    Rows that repeat a doc_id are compared like any others: of equal or similar texts the first
+    in the order of the other columns stays, and texts that differ all stay. Rows without a
+    doc_id are in no group and stay.
     """
-    groups = jaccard_join.link_documents(spark, docs)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    groups = jaccard_join.link_documents(spark, rows.select(F.col("row_number").alias("doc_id"), "text"))
+    copies = groups.where("component_id < doc_id").select(F.col("doc_id").alias("row_number"))
+    return rows.join(copies, "row_number", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from creditlens.llm import bpe, chat, decontamination, fingerprints, jaccard_join, pii, token_counts, token_files, toxicity, warc
 from creditlens.llm.vocabulary import read_tokenizer, tokenizer_path
 
@@ -50,6 +51,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert jaccard_join.link_documents(spark, docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_rows_repeat_an_id(spark):
+    # Made-up rows, as if a table had landed twice with small edits.
+    text, other = " ".join(WORDS[:60]), " ".join(WORDS[100:160])
+    rows = [(2, text), (2, text), (2, text + " x"), (2, other), (3, text), (3, other + " y"), (3, "z"), (None, text), (None, text)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, text), (2, other), (3, "z"), (None, text), (None, text)], key=str)
+
+
 def test_fingerprints_estimate_similarity(spark):
     docs = spark.createDataFrame(_texts(), "doc_id long, text string")
     prints = fingerprints.add_fingerprint(docs)
