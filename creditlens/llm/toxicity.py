@@ -19,9 +19,8 @@ from creditlens.llm import wordhash
 from creditlens.llm.workers import ship_package
 from creditlens.sources import tables
 
-#: Most labelled documents the model is fitted on, and most words it weighs.
+#: Most labelled documents the model is fitted on.
 SAMPLE_DOCS = 20_000
-TERMS = 1000
 #: A word is weighed if at least this many documents hold it and it tells the labels apart
 #: this clearly (log-likelihood ratio; 20 is exceeded by chance about once in 130,000 words).
 LEAST_DOCS, LEAST_RATIO = 5, 20.0
@@ -95,7 +94,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, size: int = SAM
     ratio = gain(hits, held * share) + gain(held - hits, held * (1 - share))
     ratio += gain(positive - hits, (n - held) * share) + gain((n - positive) - (held - hits), (n - held) * (1 - share))
     best = counts.where(held >= LEAST_DOCS).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
-    rows = best.orderBy(F.desc("ratio"), "word").limit(TERMS).select("word").collect()
+    rows = best.select("word").collect()
     terms = np.sort(np.array([r.word for r in rows], np.int64).view(np.uint64))
 
     def weighed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
