@@ -48,34 +48,28 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], values: Sequence[str] =
     return out.drop("_pid", "_mid", "_off_rows", *[f"_off_{v}" for v in values])
 
 
-def lag_within_group(df: DataFrame, group: str, order: Sequence[Column], values: Sequence[str]) -> DataFrame:
-    """Add ``_prev_<v>``: the value of ``v`` on the previous row of the same ``group``.
+def greatest_before(df: DataFrame, group: str, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the earlier rows of the same ``group``, null for the first.
 
     A ``Window.partitionBy(group)`` would put each group in one task, so one very large group
-    would stall a stage. Here rows are range-sorted by (group, order) across partitions, each
-    partition finds predecessors locally, and the first row of a partition takes the last row
-    of the partition before it when that row belongs to the same group (a table with one row
-    per partition, safe to broadcast). ``order`` must make rows unique within a group.
+    would stall a stage. Here rows are range-sorted by (group, order) across partitions and each
+    partition looks back locally. A group that began in an earlier partition also takes the
+    greatest value found there, from a table with one row per partition, safe to broadcast.
+    ``order`` must make rows unique within a group.
     """
     storage.checkpoint_root(df.sparkSession)
     ordered = df.orderBy(F.col(group), *order).withColumns({
         "_pid": F.spark_partition_id(),
         "_mid": F.monotonically_increasing_id(),
     }).checkpoint(eager=True)
-    last = ordered.groupBy("_pid").agg(
-        F.max_by(F.struct(F.col(group).alias("g"), *[F.col(v) for v in values]), F.col("_mid")).alias("_last")
-    )
-    prev_part = Window.orderBy("_pid")
-    # The last row of the nearest earlier partition (empty partitions have no row here).
-    carried = last.select("_pid", F.lag("_last").over(prev_part).alias("_carry"))
-    local = Window.partitionBy("_pid").orderBy("_mid")
-    same_local = F.lag(F.col(group)).over(local) == F.col(group)
-    first_local = F.row_number().over(local) == 1
-    out = ordered.join(F.broadcast(carried), "_pid", "left")
-    prev = {}
-    for v in values:
-        prev[f"_prev_{v}"] = (
-            F.when(same_local.eqNullSafe(True), F.lag(F.col(v)).over(local))
-            .when(first_local & (F.col("_carry.g") == F.col(group)), F.col(f"_carry.{v}"))
-        )
-    return out.withColumns(prev).drop("_pid", "_mid", "_carry")
+    by_group = ordered.groupBy("_pid", group).agg(F.max(value).alias("_top"), F.max("_mid").alias("_end"))
+    last = by_group.groupBy("_pid").agg(F.max_by(F.struct(F.col(group).alias("g"), F.col("_top").alias("v")), "_end").alias("_last"))
+    # A group that fills several partitions is the last one of each but the final, so what they hold adds up.
+    so_far = last.select("_pid", F.struct(F.col("_last.g").alias("g"), F.max("_last.v").over(
+        Window.partitionBy("_last.g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
+    ).alias("v")).alias("_last"))
+    carried = so_far.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_carry"))
+    local = Window.partitionBy("_pid", group).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.when(F.col("_carry.g") == F.col(group), F.col("_carry.v"))
+    out = ordered.join(F.broadcast(carried), "_pid", "left").withColumn(name, F.greatest(F.max(value).over(local), earlier))
+    return out.drop("_pid", "_mid", "_carry")

@@ -7,14 +7,14 @@ Layout under the state root::
     CURRENT                 the committed version
 
 A run applies every delivery not yet in the applied log, in landing order (earliest
-``loaded_at`` of the file, then its name; within a file ``loaded_at``, then line). Applying
-deliveries one after another is equivalent to ordering all pending rows of a loan id and
-comparing each row with the one before it (the stored state for the first), so a run is a
-single distributed job instead of a loop: each row is compared with the loan's previous row
-(found by a range-sorted pass, so no loan id is confined to one task) and classified as an
-insert, update or unchanged, and the last row per id becomes the new state. The new version
-is written beside the old one and committed by switching ``CURRENT``; an interrupted run
-leaves the previous version in force and the next run redoes the uncommitted deliveries.
+``loaded_at`` of the file, then its name; within a file ``loaded_at``, then line). A row
+replaces the stored one only if it landed later, also where the loading times of files
+overlap. Applying deliveries one after another is equivalent to ordering all pending rows of
+a loan id and comparing each with the latest one before it, so a run is a single distributed
+job instead of a loop: each row is classified as an insert, update or unchanged, and the row
+that landed last becomes the new state. The new version is written beside the old one and
+committed by switching ``CURRENT``; an interrupted run leaves the previous version in force
+and the next run redoes the uncommitted deliveries.
 Replaying an applied delivery changes nothing, because applied deliveries are skipped.
 """
 
@@ -23,10 +23,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.operators.ranking import lag_within_group
+from creditlens.operators.ranking import greatest_before
 from creditlens.operators.tape_state import field_columns, is_junk_row, row_digest, usable_id
 from creditlens.plans import storage
 
@@ -36,6 +36,10 @@ REPORT_SCHEMA = (
 )
 
 
+def _landed() -> Column:
+    """What decides which row of a loan is the latest; rows equal in all but the hash are copies."""
+    return F.struct("loaded_at", "source_file", "source_line", "_hash")
+
 
 def delivery_order(tape: DataFrame) -> DataFrame:
     """One row per delivered file with its landing rank (earliest loaded_at, then name)."""
@@ -87,27 +91,22 @@ def merge_tape_deliveries(
         "loan_id": usable_id(),
         "_hash": row_digest(fields),
     })
-    usable = rows.where(F.col("_usable"))
+    usable = rows.where(F.col("_usable")).select("loan_id", *cols, "_hash", "_delivery_rank", _landed().alias("_landed"))
+    # Each row is compared with the latest one of its loan so far, in this run or stored. What came
+    # before is found by a range-sorted pass, so a loan delivered very many times is split
+    # across tasks like any other key.
+    order = [F.col("_delivery_rank"), F.col("loaded_at"), F.col("source_line"), F.col("_hash")]
+    keyed = usable.select("loan_id", "source_file", "_delivery_rank", "loaded_at", "source_line", "_hash", "_landed")
+    compared = greatest_before(keyed, "loan_id", order, "_landed", "_latest")
     prior = loan_state(spark, root)
     if prior is not None:
-        usable = usable.join(
-            prior.select("loan_id", F.col("_hash").alias("_stored_hash")), "loan_id", "left"
+        compared = compared.join(prior.select("loan_id", _landed().alias("_stored")), "loan_id", "left").withColumn(
+            "_latest", F.greatest("_latest", "_stored")
         )
-    else:
-        usable = usable.withColumn("_stored_hash", F.lit(None).cast("string"))
-    # Each row is compared with the loan's previous pending row, or with the stored state for
-    # its first one. The predecessor comes from a range-sorted pass, so a loan delivered very
-    # many times is split across tasks like any other key.
-    order = [F.col("_delivery_rank"), F.col("loaded_at"), F.col("source_line"), F.col("_hash")]
-    keyed = usable.select("loan_id", "source_file", "_delivery_rank", "loaded_at", "source_line", "_hash",
-                          "_stored_hash")
-    with_prev = lag_within_group(keyed, "loan_id", order, ["_hash"])
-    prev = F.coalesce(F.col("_prev__hash"), F.col("_stored_hash"))
-    classified = with_prev.withColumn(
-        "_action",
-        F.when(prev.isNull(), F.lit("inserted")).when(prev != F.col("_hash"), F.lit("updated")).otherwise(
-            F.lit("unchanged")
-        ),
+    when = lambda c: F.struct(f"{c}.loaded_at", f"{c}.source_file", f"{c}.source_line")
+    replaces = (when("_landed") > when("_latest")) & (F.col("_hash") != F.col("_latest._hash"))
+    classified = compared.withColumn(
+        "_action", F.when(F.col("_latest").isNull(), "inserted").when(replaces, "updated").otherwise("unchanged")
     )
     per_file = classified.groupBy("source_file").agg(
         F.count_if(F.col("_action") == "inserted").alias("inserted"),
@@ -127,13 +126,9 @@ def merge_tape_deliveries(
             F.lit(version).alias("version"),
         )
     )
-    latest = usable.groupBy("loan_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols], F.col("_hash")),
-                 F.struct("_delivery_rank", "loaded_at", "source_line", "_hash")).alias("_s")
-    ).select("loan_id", *[F.col(f"_s.{c}").alias(c) for c in cols], F.col("_s._hash").alias("_hash"))
-    new_state = latest if prior is None else prior.join(latest.select("loan_id"), "loan_id", "left_anti").unionByName(
-        latest.select(*prior.columns)
-    )
+    known = usable.select("loan_id", *cols, "_hash")
+    known = known if prior is None else prior.unionByName(known)
+    new_state = known.groupBy("loan_id").agg(F.max_by(F.struct(*cols, "_hash"), _landed()).alias("_s")).select("loan_id", "_s.*")
     base = f"{root}/versions/{version}"
     new_state.write.mode("errorifexists").parquet(f"{base}/state")
     applied.unionByName(report).write.mode("errorifexists").parquet(f"{base}/applied")

@@ -135,15 +135,15 @@ def test_review_ties_and_zero_rates(spark):
     assert cmp[2016]["relative_change"] is None and cmp[2017]["change_percentage_points"] is None
 
 
-def test_lag_and_positions_over_many_partitions(spark):
-    from creditlens.operators.ranking import lag_within_group, prefix_sums
+def test_greatest_before_and_positions_over_many_partitions(spark):
+    from creditlens.operators.ranking import greatest_before, prefix_sums
 
     # Made-up keyed rows: one hot group spread over many partitions, and small groups.
     rows = [("hot", i, f"h{i % 3}") for i in range(200)] + [(f"k{j}", i, f"v{i}") for j in range(20) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, o long, v string").repartition(9)
     spark.conf.set("spark.sql.shuffle.partitions", "13")
     try:
-        got = {(r["g"], r["o"]): r["_prev_v"] for r in lag_within_group(df, "g", [F.col("o")], ["v"]).collect()}
+        got = {(r["g"], r["o"]): r["top"] for r in greatest_before(df, "g", [F.col("o")], "v", "top").collect()}
         pos = {(r["g"], r["o"]): (r["_position"], r["_before_o"])
                for r in prefix_sums(df, [F.col("g"), F.col("o")], ["o"]).collect()}
     finally:
@@ -151,7 +151,6 @@ def test_lag_and_positions_over_many_partitions(spark):
     ordered = sorted(rows, key=lambda r: (r[0], r[1]))
     running = 0
     for i, (g, o, v) in enumerate(ordered):
-        prev = ordered[i - 1] if i > 0 and ordered[i - 1][0] == g else None
-        assert got[(g, o)] == (prev[2] if prev else None)
+        assert got[(g, o)] == max((r[2] for r in ordered[:i] if r[0] == g), default=None)
         assert pos[(g, o)] == (i, running)
         running += o

@@ -1,6 +1,7 @@
 """Build, gate, publish and export jobs, on a tape that passes every control and on one that fails."""
 
 import csv
+import datetime as dt
 import json
 import os
 import tempfile
@@ -105,6 +106,23 @@ def test_merge_resumes_and_replays_nothing(spark, inputs):
     assert set(LANDING_COLUMNS) <= set(state.columns)
 
 
+@pytest.mark.parametrize("runs", [1, 2])
+def test_merge_keeps_the_row_that_landed_last_when_loading_times_overlap(spark, inputs, runs):
+    tape, _, _ = inputs
+    # Made-up deliveries of one loan: file b landed between two rows of file a, file c repeats the latest row.
+    rows = [("a", 2, 1, "100"), ("a", 3, 10, "200"), ("b", 2, 5, "300"), ("c", 2, 12, "200")]
+    blank = {c: None for c in tape.columns}
+    loan = [{**blank, "id": "7", "funded_amnt": amount, "source_file": f, "source_line": n, "loaded_at": dt.datetime(2019, 4, day)} for f, n, day, amount in rows]
+    deliveries = spark.createDataFrame([tuple(r[c] for c in tape.columns) for r in loan], tape.schema)
+    root = tempfile.mkdtemp(prefix="run-")
+    for step in range(runs):
+        log = merge.merge_tape_deliveries(spark, deliveries, root, max_deliveries=1 if step + 1 < runs else None)
+    found = {r.source_file: (r.inserted, r.updated, r.unchanged) for r in log.collect()}
+    assert found == {"a": (1, 1, 0), "b": (0, 0, 1), "c": (0, 0, 1)}
+    state = merge.loan_state(spark, root).first()
+    assert (state.source_file, state.funded_amnt) == ("c", "200")
+
+
 def test_review_report_written(spark, inputs):
     from creditlens.plans import report
 

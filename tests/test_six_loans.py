@@ -85,6 +85,28 @@ def test_marts(book):
     assert marts.open_book_segments(f).count() == 14
 
 
+def test_segments_of_the_matured_and_the_open_book(book):
+    economics = {(r.segment_type, r.segment_value): r for r in marts.segment_economics(book["fact"]).collect()}
+    assert {k for k in economics if k[0] == "purpose"} == {("purpose", "credit_card"), ("purpose", "debt_consolidation")}
+    short = economics["term", "36"].asDict()
+    expected = {
+        "loans": 2, "funded_exposure": 25000, "defaults": 1, "default_rate": 0.5, "interest_received": 2700, "net_recoveries": 400,
+        "principal_recoveries_applied": 400, "gross_principal_shortfall": 9000, "net_credit_loss": 8600, "net_credit_loss_rate": 0.344,
+        "observed_recovery_rate": 4 / 90, "observed_lgd_proxy": 86 / 90, "interest_income_rate_proxy": 0.108, "loss_to_interest_ratio": 86 / 27,
+        "pricing_cushion_proxy": -0.236, "net_cash_return_proxy": -0.234, "net_cash_multiple": 0.766,
+    }
+    assert {k: short[k] for k in expected} == pytest.approx(expected)
+    # The defaulted loan isn't charged off, so nothing is known to be lost or recovered.
+    assert (economics["term", "60"].net_credit_loss, economics["term", "60"].observed_recovery_rate) == (0, None)
+
+    segments = {(r.segment_type, r.segment_value): tuple(r)[2:] for r in marts.open_book_segments(book["fact"]).collect()}
+    # loans, exposure, share, interest rate, delinquent share, months on book
+    assert segments["term", "36"] == pytest.approx((2, 14000, 14 / 29, 184 / 14, 6 / 14, 558 / 14))
+    # Without a delinquent loan there is no delinquent exposure to take a share of.
+    assert segments["grade", "E"][4] is None and segments["grade", "E"][:4] == pytest.approx((1, 15000, 15 / 29, 21))
+    assert segments["status", "Late (31-120 days)"] == pytest.approx((1, 6000, 6 / 29, 16, 1, 73))
+
+
 def test_expected_loss(book):
     bench = {r["grade"]: r for r in book["bench"].collect()}
     assert len(bench) == 5
