@@ -120,3 +120,13 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and size of every file below a folder, empty ones included."""
+    fs, p = _fs_and_path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((str(status.getPath().toString()), int(status.getLen())))
+    return found

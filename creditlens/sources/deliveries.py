@@ -7,15 +7,14 @@ the work stays in the JVM. The patterns are written with possessive quantifiers
 "unrolled loop" form for quoted text, so the regex engine does not recurse per character
 and long quoted free-text fields are safe.
 
-For a folder of CSV files on shared storage, :func:`read_loan_csv` reads them directly with
-Spark's CSV source instead.
+Files too large for one row or one task are read from storage by :mod:`creditlens.sources.csv_blocks`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.policy import REQUIRED_COLUMNS
@@ -23,7 +22,8 @@ from creditlens.policy import REQUIRED_COLUMNS
 # A quoted field (which may hold commas, doubled quotes and line breaks). A quote opens one
 # only at the field's start; elsewhere it is an ordinary character.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD_IN_RECORD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|[^,\r\n]*+)"
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_FIELD_IN_RECORD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|{_PLAIN})"
 # One CSV record: fields and commas, up to and including the line end.
 RECORD_PATTERN = rf"{_FIELD_IN_RECORD}(?:,{_FIELD_IN_RECORD})*+(?:\r?\n|\z)"
 # One field of a record, empty ones included; it stands at the start or after a comma.
@@ -118,14 +118,16 @@ def validate_contract(
     prefix: str = LANDING_PREFIX,
 ) -> DataFrame:
     """One row per expected or delivered file, checked against the input contract."""
-    first_line = F.regexp_replace(F.substring_index(_text(F.col("content")), "\n", 1), "\r$", "")
-    headers = tape_files.select(
-        "path", F.col("length"),
-        F.when(F.col("length") > 0, header_names(first_line)).otherwise(F.array().cast("array<string>")).alias(
-            "_names"
-        ),
-    )
-    paths = expected_paths(tape_files, manifest, prefix)
+    first_line = F.substring_index(_text(F.col("content")), "\n", 1)
+    files = tape_files.select("path", "length", first_line.alias("first_line"))
+    return check_headers(files, expected_paths(tape_files, manifest, prefix), required)
+
+
+def check_headers(files: DataFrame, paths: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """The contract check of ``paths``, given the ``length`` and ``first_line`` of each file that exists."""
+    names = header_names(F.regexp_replace("first_line", "\r$", ""))
+    no_names = F.array().cast("array<string>")
+    headers = files.select("path", "length", F.when(F.col("length") > 0, names).otherwise(no_names).alias("_names"))
     joined = paths.join(headers, "path", "left")
     exists = F.col("length").isNotNull()
     names = F.coalesce(F.col("_names"), F.array().cast("array<string>"))
@@ -199,40 +201,3 @@ def verify_checksums(tape_files: DataFrame, manifest: DataFrame, prefix: str = L
         "path", is_listed.alias("listed"), is_delivered.alias("delivered"), "expected_bytes", "actual_bytes",
         "expected_sha256", "actual_sha256", status.alias("status"),
     )
-
-
-def binary_files(spark: SparkSession, paths: str | Iterable[str], glob: str = "*.csv") -> DataFrame:
-    """Delivered files on storage as ``(path, modification_time, length, content)`` rows."""
-    path_list = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.format("binaryFile").option("pathGlobFilter", glob).option(
-        "recursiveFileLookup", "true"
-    ).load(path_list)
-
-
-def read_loan_csv(
-    spark: SparkSession, paths: str | Sequence[str], required: Sequence[str] = REQUIRED_COLUMNS,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read CSV deliveries from storage as text rows of the required columns.
-
-    Every field is read as text (no type inference); header names are trimmed and matched
-    by name. ``multi_line`` allows quoted line breaks but makes each file one split. A
-    missing path is an error naming it.
-    """
-    path_list = [paths] if isinstance(paths, str) else list(paths)
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for p in path_list:
-        hp = jvm_fs.Path(p)
-        if not hp.getFileSystem(conf).exists(hp):
-            raise FileNotFoundError(f"loan tape source not found: {p}")
-    raw = (
-        spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
-        .option("escape", '"').option("multiLine", multi_line).option("enforceSchema", False)
-        .csv(path_list)
-    )
-    renamed = raw.toDF(*[c.strip().lstrip(BYTE_ORDER_MARK).strip() for c in raw.columns])
-    missing = [c for c in required if c not in renamed.columns]
-    if missing:
-        raise ValueError(f"loan tape is missing required columns: {sorted(missing)}")
-    return renamed.select(*required)
