@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.operators import controls, current_book, fact, loss, marts, models, review, tape_state, vintages
+from creditlens.operators import (
+    controls, current_book, fact, lifetime, loss, marts, models, pockets, policies, review, tape_state, vintages,
+)
 from creditlens.plans import merge, report, storage, tables_out, warehouse
 from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.sources import deliveries, tables
@@ -333,6 +335,34 @@ def open_book_roll_forward(spark: SparkSession, root: str) -> DataFrame:
     return current_book.open_book_roll_forward(tables.loan_tape(spark, root))
 
 
+def _loans_and_charge_offs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return current_book.current_loans(tables.loan_tape(spark, root)), tables.read_table(spark, root, "charge_offs")
+
+
+def point_in_time_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return lifetime.point_in_time_benchmark(*_loans_and_charge_offs(spark, root))
+
+
+def lifetime_default_curves(spark: SparkSession, root: str) -> DataFrame:
+    return lifetime.lifetime_default_curves(*_loans_and_charge_offs(spark, root))
+
+
+def open_book_loss_forecast(spark: SparkSession, root: str) -> DataFrame:
+    loans, charge_offs = _loans_and_charge_offs(spark, root)
+    return lifetime.open_book_loss_forecast(loans, charge_offs, loss.grade_risk_benchmark(loans))
+
+
+# Comparisons over the whole tape.
+
+def worst_risk_pockets(spark: SparkSession, root: str, min_loans: int = 1000) -> DataFrame:
+    return pockets.worst_risk_pockets(spark, measure_rows(spark, root), min_loans)
+
+
+def policy_comparison(spark: SparkSession, root: str, named: dict[str, Policy] | None = None) -> DataFrame:
+    """Headline figures under each policy of ``named``, or under those a review usually asks about."""
+    return policies.policy_comparison(spark, tables.loan_tape(spark, root), tables.scenarios(spark, root), named)
+
+
 # Deliveries and input contract.
 
 def read_loan_tape(spark: SparkSession, root: str) -> DataFrame:

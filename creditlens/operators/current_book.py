@@ -28,7 +28,7 @@ def current_loans(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     return _typed(latest_loan_state(tape.select(*REQUIRED_COLUMNS, *LANDING_COLUMNS)), policy)
 
 
-def _months(start: str | Column, end: str | Column) -> Column:
+def calendar_months(start: str | Column, end: str | Column) -> Column:
     """Calendar months from one date to another, whatever the day."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
@@ -58,7 +58,7 @@ def concentration_limits(loans: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def _charge_off_days(charge_offs: DataFrame) -> DataFrame:
+def charge_off_days(charge_offs: DataFrame) -> DataFrame:
     """First charge-off day of each loan, its id as text."""
     return charge_offs.where("charged_off_on IS NOT NULL").groupBy(F.col("loan_id").cast("string").alias("loan_id")).agg(
         F.min("charged_off_on").alias("charged_off_on")
@@ -72,7 +72,7 @@ def recovery_timing(loans: DataFrame, charge_offs: DataFrame, receipts: DataFram
     receipts have negative amounts. The shortfall is that of all charged-off loans of the year.
     """
     charged = loans.where("issue_year IS NOT NULL").select("loan_id", "issue_year", "gross_principal_shortfall").join(
-        _charge_off_days(charge_offs), "loan_id"
+        charge_off_days(charge_offs), "loan_id"
     )
     shortfall = charged.groupBy("issue_year").agg(F.sum("gross_principal_shortfall").alias("shortfall"))
     booked = receipts.where("received_on IS NOT NULL AND amount IS NOT NULL").select(
@@ -80,7 +80,7 @@ def recovery_timing(loans: DataFrame, charge_offs: DataFrame, receipts: DataFram
         (F.col("amount") - F.coalesce("collection_fee", F.lit(0.0))).alias("net"),
     )
     months = booked.join(charged, "loan_id").groupBy(
-        "issue_year", _months("charged_off_on", "received_on").alias("months_since_charge_off")
+        "issue_year", calendar_months("charged_off_on", "received_on").alias("months_since_charge_off")
     ).agg(F.count(F.lit(1)).alias("receipts"), F.sum("amount").alias("gross_recovered"), F.sum("net").alias("net_recovered"))
     to_date = Window.partitionBy("issue_year").orderBy("months_since_charge_off").rowsBetween(Window.unboundedPreceding, 0)
     return months.withColumn("cumulative_net_recovered", F.sum("net_recovered").over(to_date)).join(shortfall, "issue_year").select(
@@ -96,12 +96,12 @@ def charge_off_curves(loans: DataFrame, charge_offs: DataFrame, policy: Policy =
     """
     dated = loans.where("issue_date IS NOT NULL AND funded_amount IS NOT NULL").select(
         "loan_id", "issue_year", "issue_date", "funded_amount", "net_credit_loss"
-    ).join(_charge_off_days(charge_offs), "loan_id", "left")
-    cells = dated.groupBy("issue_year", F.greatest(_months("issue_date", "charged_off_on"), F.when(F.col("charged_off_on").isNotNull(), 0)).alias("month")).agg(
+    ).join(charge_off_days(charge_offs), "loan_id", "left")
+    cells = dated.groupBy("issue_year", F.greatest(calendar_months("issue_date", "charged_off_on"), F.when(F.col("charged_off_on").isNotNull(), 0)).alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("funded_amount").alias("funded"), F.sum("net_credit_loss").alias("loss"), F.max("issue_date").alias("youngest")
     )
     years = cells.groupBy("issue_year").agg(
-        F.sum("n").alias("loans"), F.sum("funded").alias("funded_exposure"), _months(F.max("youngest"), F.lit(policy.observation_date)).alias("last")
+        F.sum("n").alias("loans"), F.sum("funded").alias("funded_exposure"), calendar_months(F.max("youngest"), F.lit(policy.observation_date)).alias("last")
     ).where("last >= 0")
     grid = years.select("issue_year", "loans", "funded_exposure", F.explode(F.sequence(F.lit(0), "last")).alias("months_on_book"))
     found = cells.where("month IS NOT NULL").select("issue_year", F.col("month").alias("months_on_book"), "n", "loss")

@@ -95,7 +95,7 @@ def loss_cells(fact: DataFrame) -> DataFrame:
     )
 
 
-def _with_benchmark(cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def with_benchmark(cells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Loss cells with their grade's smoothed PD and LGD, from windows over the cells.
 
     The cells are few (grades x years x statuses), so the windows are cheap, and deriving the
@@ -188,7 +188,7 @@ def scorable_exposure_cells(fact: DataFrame, benchmark: DataFrame | None = None,
     """
     cells = loss_cells(fact)
     if benchmark is None:
-        cells = _with_benchmark(cells, policy)
+        cells = with_benchmark(cells, policy)
     cells = cells.where(F.col("_scorable_loans") > 0)
     if benchmark is not None:
         cells = cells.join(benchmark.select("grade", "benchmark_pd", "benchmark_lgd"), "grade", "inner")
