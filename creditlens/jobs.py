@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import (
-    controls, current_book, fact, lifetime, loss, marts, models, pockets, policies, review, tape_state, vintages,
+    borrower_loss, controls, current_book, fact, lifetime, loss, marts, models, pockets, policies, review, tape_state, vintages,
 )
 from creditlens.plans import merge, report, storage, tables_out, warehouse
 from creditlens.policy import DEFAULT_POLICY, Policy
@@ -495,6 +495,19 @@ def train_challenger_model(spark: SparkSession, root: str) -> DataFrame:
     return _scores(spark, root, challenger=True).select("source_row_number", "split", "y", "predicted_pd")
 
 
+def borrower_level_expected_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Expected loss from each open loan's own default probability, which is stored, beside that of its grade."""
+    population = _model_population(spark, root)
+    fitted = models.fit_logistic(population)
+    calibration = borrower_loss.fit_calibration(fitted.score(population).where("split = 'validation'"))
+    out = storage.new_run_dir(spark, "borrower_loss")
+    models.store_model(fitted, f"{out}/model")
+    book = fact_subset(spark, root, RAW_FOR_MODELS)
+    borrower_loss.score_scorable_loans(book, fitted, calibration).write.parquet(f"{out}/loan_pd")
+    benchmark, scenarios = loss.grade_risk_benchmark(measure_rows(spark, root)), loss.ValidScenarios(tables.scenarios(spark, root))
+    return borrower_loss.borrower_level_expected_loss(spark.read.parquet(f"{out}/loan_pd"), benchmark, scenarios)
+
+
 def default_model_metrics(spark: SparkSession, root: str) -> DataFrame:
     return models.model_metrics(_scores(spark, root))
 

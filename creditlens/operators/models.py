@@ -61,15 +61,22 @@ def model_population(fact: DataFrame, split: TemporalSplit = TemporalSplit()) ->
         "source_row_number", "issue_year",
         F.when(F.col("is_default_strict"), 1).otherwise(0).cast("int").alias("y"),
         split.column().alias("split"),
-        "grade", "purpose",
+        *origination_features(),
+    )
+    return rows.where(F.col("split").isNotNull())
+
+
+def origination_features() -> list[Column]:
+    """The raw features of a fact row, all of them known when the loan was issued."""
+    return [
+        F.col("grade"), F.col("purpose"),
         sub_grade_rank().alias("sub_grade_rank"),
         F.col("interest_rate"),
         (F.col("term_months") == 60).cast("double").alias("long_term"),
         F.log1p(F.greatest(F.col("funded_amount"), F.lit(0.0))).alias("log_funded_amount"),
         F.log1p(F.greatest(F.col("annual_income"), F.lit(0.0))).alias("log_annual_income"),
         F.least(F.greatest(F.col("dti"), F.lit(0.0)), F.lit(100.0)).alias("dti"),
-    )
-    return rows.where(F.col("split").isNotNull())
+    ]
 
 
 def sub_grade_rank() -> Column:
@@ -116,12 +123,10 @@ class FittedModel:
     chosen: dict
     feature_names: list[str] = field(default_factory=list)
 
-    def score(self, population: DataFrame) -> DataFrame:
+    def score(self, population: DataFrame, keep: Sequence[str] = ("source_row_number", "issue_year", "split", "y")) -> DataFrame:
+        """``predicted_pd`` of every row beside the columns to ``keep``."""
         scored = self.pipeline.transform(_fill_numeric(population, self.medians))
-        return scored.select(
-            "source_row_number", "issue_year", "split", "y",
-            vector_to_array("probability")[1].alias("predicted_pd"),
-        )
+        return scored.select(*keep, vector_to_array("probability")[1].alias("predicted_pd"))
 
 
 def _feature_names(model: PipelineModel, numeric: list[str]) -> list[str]:
