@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import (
     borrower_loss, controls, current_book, fact, lifetime, loss, marts, models, pockets, policies, review, tape_state, vintages,
 )
-from creditlens.plans import merge, report, storage, tables_out, warehouse
+from creditlens.plans import merge, percentiles, report, storage, tables_out, warehouse
 from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.sources import deliveries, tables
 from creditlens.streaming import tape_stream
@@ -428,6 +428,11 @@ def merge_tape_deliveries(spark: SparkSession, root: str, state: str | None = No
     return merge.merge_tape_deliveries(spark, tables.loan_tape(spark, root), state or storage.new_run_dir(spark, "loan_state"))
 
 
+def origination_percentiles(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Borrower and loan percentiles per vintage and grade; only deliveries new to ``state`` are read."""
+    return percentiles.origination_percentiles(spark, tables.loan_tape(spark, root), state or storage.new_run_dir(spark, "percentiles"))
+
+
 # Streams over the landed tape. The stored tape table is read as a file stream; every
 # row is processed, and the result is the stored state once the stream has caught up. A run
 # that is given the ``state`` folder of an earlier one reads only what has landed since.

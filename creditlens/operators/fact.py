@@ -267,18 +267,18 @@ def build_fact_subset(tape: DataFrame, raw_columns: tuple[str, ...], policy: Pol
     return derive_fact_columns(numbered.withColumns(missing), policy).select(*FACT_COLUMNS)
 
 
-def build_fact_measures(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def build_fact_measures(tape: DataFrame, policy: Policy = DEFAULT_POLICY, keep: tuple[str, ...] = ()) -> DataFrame:
     """The fact table for aggregate queries that never read the row-identity columns.
 
     Same rows and columns as :func:`build_fact_loan`, but ``source_row_number`` and
     ``loan_id`` are left NULL, so no row numbering (and no shuffle) runs before the
     aggregate. Marts, expected loss and vintage views read only measures and attributes,
-    so their results are identical on either table.
+    so their results are identical on either table. Landing columns to ``keep`` are added.
     """
     raw = tape_fields(tape).withColumns({
         "source_row_number": F.lit(None).cast("long"), "loan_id": F.lit(None).cast("string"),
     })
-    return derive_fact_columns(raw, policy).select(*FACT_COLUMNS)
+    return derive_fact_columns(raw, policy).select(*FACT_COLUMNS, *keep)
 
 
 def generated_ids_may_collide(tape: DataFrame) -> bool:
