@@ -15,9 +15,10 @@ from creditlens.operators import (
     borrower_loss, controls, current_book, fact, lifetime, loss, marts, models, pockets, policies, review, tape_state, vintages,
 )
 from creditlens.plans import merge, percentiles, report, storage, tables_out, warehouse
+from creditlens.plans import vintages as vintage_figures
 from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.sources import deliveries, tables
-from creditlens.streaming import tape_stream
+from creditlens.streaming import collections_stream, tape_stream
 
 
 def fact_rows(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -433,21 +434,26 @@ def origination_percentiles(spark: SparkSession, root: str, state: str | None =
     return percentiles.origination_percentiles(spark, tables.loan_tape(spark, root), state or storage.new_run_dir(spark, "percentiles"))
 
 
+def refresh_vintages_by_delivery(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Vintage figures after each delivery; only deliveries new to ``state`` are read."""
+    return vintage_figures.refresh_vintages(spark, tables.loan_tape(spark, root), state or storage.new_run_dir(spark, "vintage_figures"))
+
+
 # Streams over the landed tape. The stored tape table is read as a file stream; every
 # row is processed, and the result is the stored state once the stream has caught up. A run
 # that is given the ``state`` folder of an earlier one reads only what has landed since.
 
-def _tape_stream(spark: SparkSession, root: str):
-    schema = tables.loan_tape(spark, root).schema
-    path = tables.table_path(root, "loan_tape")
+def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    schema = tables.read_table(spark, root, name).schema
+    path = tables.table_path(root, name)
     if storage.is_folder(spark, path):
         return tape_stream.landed_rows(spark, path, schema)
-    return tape_stream.landed_rows(spark, root, schema, glob="loan_tape.parquet")
+    return tape_stream.landed_rows(spark, root, schema, glob=f"{name}.parquet")
 
 
 def stream_tape_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     run = state or storage.new_run_dir(spark, "tape_stream")
-    rows = _tape_stream(spark, root)
+    rows = _table_stream(spark, root, "loan_tape")
     tape_stream.run_to_completion(
         lambda: tape_stream.start_loan_state_stream(rows, f"{run}/state", f"{run}/checkpoint")
     )
@@ -456,7 +462,7 @@ def stream_tape_ingest(spark: SparkSession, root: str, state: str | None = None)
 
 def stream_open_book_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     run = state or storage.new_run_dir(spark, "open_book_stream")
-    rows = _tape_stream(spark, root)
+    rows = _table_stream(spark, root, "loan_tape")
     tape_stream.run_to_completion(
         lambda: tape_stream.start_loan_state_stream(rows, f"{run}/state", f"{run}/checkpoint", monitor=True)
     )
@@ -466,13 +472,26 @@ def stream_open_book_monitor(spark: SparkSession, root: str, state: str | None =
 
 def stream_delivery_quality(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     run = state or storage.new_run_dir(spark, "delivery_stream")
-    rows = _tape_stream(spark, root)
+    rows = _table_stream(spark, root, "loan_tape")
     tape_stream.run_to_completion(
         lambda: tape_stream.start_delivery_quality_stream(rows, f"{run}/quality", f"{run}/checkpoint")
     )
     return tape_stream.delivery_quality(spark, f"{run}/quality")
 
 
+def stream_unrecovered_charge_offs(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Charged-off loans on which no money came in, with what they still owe.
+
+    A run takes all that has landed as one batch, so rows may lie in any order within it.
+    """
+    run = state or storage.new_run_dir(spark, "collections_stream")
+    charge_offs, receipts = (_table_stream(spark, root, name) for name in ("charge_offs", "recovery_receipts"))
+    tape_stream.run_to_completion(
+        lambda: collections_stream.start_alert_stream(charge_offs, receipts, f"{run}/alerts", f"{run}/checkpoint")
+    )
+    return collections_stream.alerts_with_principal(spark, f"{run}/alerts", tables.loan_tape(spark, root))
+
+
 # Default models on the fully matured book.
 
 def _model_population(spark: SparkSession, root: str) -> DataFrame:
