@@ -50,7 +50,7 @@ def _capture(page: int | None, url: str | None, html: str | None, digest: str, s
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         answer = _record("revisit", headers | {"WARC-Refers-To": original, "WARC-Profile": profile}, reply)
     side = {"WARC-Target-URI": url, "WARC-Concurrent-To": main}
-    facts = f"page-id: {page}\r\npayload-length: {size}\r\n".encode()
+    facts = ("" if page is None else f"page-id: {page}\r\n").encode() + f"payload-length: {size}\r\n".encode()
     return b"".join((
         _record("request", {"WARC-Record-ID": f"<urn:capture:{page}:{digest}:request>", **side, "Content-Type": f"{http}request"}, request),
         answer,
@@ -64,7 +64,8 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, least_byt
     Of pages with equal payloads of at least ``least_bytes``, the one with the smallest
     page_id is stored as a response and the others as revisits of it. A null html is an
     empty payload. Repeated rows become records with equal ids, which assemble to one
-    capture. An empty table gives no files; only listed files are complete.
+    capture; so do equal payloads without a page_id, which are always responses. An empty
+    table gives no files; only listed files are complete.
     """
     ship_package(spark)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
