@@ -66,9 +66,12 @@ def start_alert_stream(
 
 
 def alerts_with_principal(spark: SparkSession, root: str, tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every alert so far with the principal that the loan's latest delivered row leaves owing (NULL if none came)."""
+    """Every alert so far with the principal that the loan's latest delivered row leaves owing (NULL if none came).
+
+    A charge-off that landed twice gives one alert.
+    """
     schema = "loan_id bigint, charged_off_on date, _batch_id bigint"
-    alerts = spark.read.schema(schema).parquet(f"{root}/changes").select("loan_id", "charged_off_on")
+    alerts = spark.read.schema(schema).parquet(f"{root}/changes").select("loan_id", "charged_off_on").distinct()
     keyed = alerts.withColumn("_key", F.col("loan_id").cast("string"))
     # Only rows of alerted loans are worth grouping.
     rows = tape.select(*REQUIRED_COLUMNS, *LANDING_COLUMNS).withColumn("_key", usable_id())
