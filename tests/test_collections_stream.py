@@ -1,9 +1,12 @@
-"""Alerts on unrecovered charge-offs against a plain version, however the streams are cut. All rows are made up."""
+"""Alerts on unrecovered charge-offs against a plain version, however the streams are cut. Rows written out here are made up."""
 
 import datetime as dt
 import math
 import random
 
+from creditlens import jobs
+from creditlens.operators.current_book import current_loans
+from creditlens.sources import tables
 from creditlens.streaming import collections_stream, tape_stream
 from helpers import rows_of_spark
 
@@ -57,3 +60,10 @@ def test_alerts_do_not_depend_on_batches(spark, tmp_path):
     assert expected
     assert _run(spark, str(tmp_path / "one"), [(charge_offs, [*receipts, late])]) == expected
     assert _run(spark, str(tmp_path / "three"), cuts) == expected
+
+
+def test_alerts_carry_what_the_loan_owes(spark, sf0001):
+    charge_offs, receipts = (rows_of_spark(tables.read_table(spark, sf0001, name)) for name in ("charge_offs", "recovery_receipts"))
+    owed = dict(rows_of_spark(current_loans(tables.loan_tape(spark, sf0001)).select("loan_id", "gross_principal_shortfall")))
+    found = sorted(rows_of_spark(jobs.stream_unrecovered_charge_offs(spark, sf0001)))
+    assert found == [(loan, on, owed.get(str(loan))) for loan, on in _expected(charge_offs, receipts)]
