@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditlens.operators.fact import derive_fact_columns, tape_fields
-from creditlens.operators.tape_state import latest_loan_state, usable_id
-from creditlens.policy import DEFAULT_POLICY, LANDING_COLUMNS, REQUIRED_COLUMNS, Policy
+from creditlens.operators.current_book import current_loans
+from creditlens.operators.tape_state import usable_id
+from creditlens.policy import DEFAULT_POLICY, Policy
 from creditlens.streaming.tape_stream import ChangeLogSink
 
 #: Days around the charge-off in which a receipt counts, and days that a row of either stream may come late.
@@ -74,9 +74,6 @@ def alerts_with_principal(spark: SparkSession, root: str, tape: DataFrame, polic
     alerts = spark.read.schema(schema).parquet(f"{root}/changes").select("loan_id", "charged_off_on").distinct()
     keyed = alerts.withColumn("_key", F.col("loan_id").cast("string"))
     # Only rows of alerted loans are worth grouping.
-    rows = tape.select(*REQUIRED_COLUMNS, *LANDING_COLUMNS).withColumn("_key", usable_id())
-    latest = latest_loan_state(rows.join(keyed.select("_key"), "_key", "left_semi").drop("_key"))
-    owing = derive_fact_columns(tape_fields(latest, ("loan_id",)), policy).select(
-        F.col("loan_id").alias("_key"), F.col("gross_principal_shortfall").alias("principal_owed")
-    )
+    rows = tape.withColumn("_key", usable_id()).join(keyed.select("_key"), "_key", "left_semi").drop("_key")
+    owing = current_loans(rows, policy).select(F.col("loan_id").alias("_key"), F.col("gross_principal_shortfall").alias("principal_owed"))
     return keyed.join(owing, "_key", "left").select("loan_id", "charged_off_on", "principal_owed")
