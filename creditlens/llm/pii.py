@@ -44,9 +44,7 @@ _NEEDS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){13}|[0-9]{4}[\x20./-]{1,3}[0-9]{4}[\x20./-]{1,3}[0-9]",
 }
 
-#: Most documents, on average, whose proposals the trees are trained and calibrated on, and
-#: the least precision asked of what they add.
-SAMPLE_DOCS = 5000
+#: The least precision asked of what the trees add.
 PRECISION = 0.95
 LABELS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]")
 
@@ -167,23 +165,23 @@ class Detector(NamedTuple):
 
 
 def fit(spark: SparkSession, docs: DataFrame) -> Detector:
-    """Fit on the proposals of about SAMPLE_DOCS documents; a fifth of them sets the threshold.
+    """Fit on the proposals of all documents; a fifth of the proposals sets the threshold.
 
     Proposals that are not strict count as wrong in training, so the trees add only what they
-    cannot tell from certain data.
+    cannot tell from certain data. Proposals that look alike are learned from as one, weighted
+    by their number.
     """
     folder = storage.new_run_dir(spark, "personal-data")
-    sample = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1))) < SAMPLE_DOCS)
-    rows = propose(sample).select("doc_id", F.inline_outer("proposals")).where("strict IS NOT NULL").select(
-        F.col("strict").cast("double").alias("label"), array_to_vector("features").alias("vector"), "features", (F.pmod(F.xxhash64("doc_id", "start"), F.lit(5)) == 0).alias("held")
+    rows = propose(docs.select("doc_id", "text")).select("doc_id", F.inline_outer("proposals")).where("strict IS NOT NULL").select(
+        F.col("strict").cast("double").alias("label"), "features", (F.pmod(F.xxhash64("doc_id", "start"), F.lit(5)) == 0).alias("held")
     )
-    rows = stored(spark, rows, folder, "proposals")
-    training = rows.where("NOT held")
+    rows = stored(spark, rows.groupBy("label", "features", "held").agg(F.count(F.lit(1)).cast("double").alias("n")), folder, "proposals")
+    training = rows.where("NOT held").withColumn("vector", array_to_vector("features"))
     if training.agg(F.count_distinct("label")).first()[0] < 2:
         return Detector([], [], 1.0)
-    model = GBTClassifier(labelCol="label", featuresCol="vector", maxIter=10, maxDepth=3, seed=7).fit(training)
+    model = GBTClassifier(labelCol="label", featuresCol="vector", weightCol="n", maxIter=10, maxDepth=3, seed=7).fit(training)
     detector = Detector(model.trees, list(model.treeWeights), 1.0)
-    bins = rows.where("held").groupBy(F.floor(detector.score(F.col("features")) * 50).alias("bin")).agg(F.sum("label"), F.count(F.lit(1))).collect()
+    bins = rows.where("held").groupBy(F.floor(detector.score(F.col("features")) * 50).alias("bin")).agg(F.sum(F.col("label") * F.col("n")), F.sum("n")).collect()
     right = total = 0
     threshold = 1.0
     for step, hits, n in sorted(map(tuple, bins), reverse=True):

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from creditlens.llm import pii
 
 
@@ -40,3 +42,10 @@ def test_strict_finds_equal_plain_patterns(spark):
     detector = pii.fit(spark, docs)
     for r in pii.find_personal_data(docs, detector).collect():
         assert {(x.kind, x.start, x.end) for x in r.spans if x.strict} == _strict(r.text), r.text
+
+
+def test_trees_learn_from_every_document(spark):
+    # Made-up finds in a few of very many documents.
+    finds = F.when(F.col("doc_id") % 10_000 == 7, "write to a.b@example.org").when(F.col("doc_id") % 10_000 == 8, "build 300.1.2.3 of it")
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id")).withColumn("text", F.coalesce(finds, F.lit("plain words")))
+    assert pii.fit(spark, docs).trees
