@@ -35,8 +35,8 @@ LEAST_SHARE, LEAST_COUNT = 2.0**-20, 10
 CLASSES, WEIGHT_ROWS = 32, 1 << 16
 #: Components of the profile by which words are put in classes.
 PROFILE = 16
-#: Training rounds; each predicts one in POSITION_STEP words, counted through all training texts.
-ROUNDS, POSITION_STEP = 3, 8
+#: Training rounds. They take turns at the places of a text, so that together they predict every word once.
+ROUNDS = 3
 #: Training tokens for each task, words scored at a time, words in a gradient step and its size.
 TASK_TOKENS, BATCH_WORDS, STEP_WORDS, STEP = 16_000_000, 1 << 14, 1 << 10, 0.6
 #: Squared slope that every weight row starts with: it keeps steps small for contexts seen a few times.
@@ -163,11 +163,13 @@ def _features(ids: np.ndarray, place: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _chances(model: Model, rows: np.ndarray) -> np.ndarray:
     """Chance of each class in each context."""
-    z = model.prior + model.weights[rows[:, 0]]
+    z = model.prior + np.take(model.weights, rows[:, 0], 0)
     for k in range(1, rows.shape[1]):
-        z += model.weights[rows[:, k]]
-    np.exp(z - z.max(1, keepdims=True), out=z)
-    return z / z.sum(1, keepdims=True)
+        z += np.take(model.weights, rows[:, k], 0)
+    z -= z.max(1, keepdims=True)
+    np.exp(z, out=z)
+    z /= z.sum(1, keepdims=True)
+    return z
 
 
 def _class_of(model: Model, ids: np.ndarray) -> np.ndarray:
@@ -226,18 +228,20 @@ def _train(texts: DataFrame, model: Model, turn: int) -> Model:
         seen = np.zeros(WEIGHT_ROWS, np.int64)
         for batch in batches:
             for ids, place, _ in _texts(batch.column(0)):
-                targets = np.arange(turn, len(ids), POSITION_STEP)
+                targets = np.flatnonzero(place % ROUNDS == turn)
                 for start in range(0, len(targets), STEP_WORDS):
                     at = targets[start : start + STEP_WORDS]
                     rows = _features(ids, place, at)
                     slope = _chances(local, rows)
                     slope[np.arange(len(at)), _class_of(local, ids[at])] -= 1
-                    order = np.argsort(rows.ravel(), kind="stable")
+                    # Numbers of 16 bits are sorted several times as fast.
+                    order = np.argsort(rows.ravel().astype(np.uint16), kind="stable")
                     ranked = rows.ravel()[order]
-                    first = np.flatnonzero(np.r_[True, np.diff(ranked) > 0])
-                    changed, step = ranked[first], np.add.reduceat(slope[order // rows.shape[1]], first, axis=0)
-                    local.square[changed] += (step**2).sum(1)
-                    local.weights[changed] -= STEP * step / np.sqrt(local.square[changed])[:, None]
+                    first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+                    changed, step = ranked[first], np.add.reduceat(np.take(slope, order // rows.shape[1], 0), first, axis=0)
+                    local.square[changed] += np.einsum("ij,ij->i", step, step)
+                    step *= np.float32(STEP) / np.sqrt(local.square[changed])[:, None]
+                    local.weights[changed] -= step
                     seen[changed] += np.diff(np.r_[first, len(ranked)])
         used = np.flatnonzero(seen)
         moved = np.column_stack([local.weights - model.weights, local.square - model.square])[used] * seen[used, None]

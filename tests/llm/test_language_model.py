@@ -45,3 +45,12 @@ def test_chances_of_different_texts_add_up_to_less_than_one(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = score_texts(spark, docs, F.col("doc_id") >= 10000).where("held_out").collect()
     assert 0.3 < sum(10**r.score for r in found) < 1
+
+
+def test_every_place_of_a_text_is_learned_from(spark):
+    # Made-up texts of seven words; only the fifth depends on another, the fourth.
+    text = lambda a, b: f"one two three {a}1 {b}2 six seven"
+    rows = [(k, text("xy"[k % 2], "xy"[k % 2])) for k in range(4000)] + [(9000, text("x", "x")), (9001, text("x", "y"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score - r.base_score for r in score_texts(spark, docs, F.col("doc_id") >= 9000).where("held_out").collect()}
+    assert found[9000] > found[9001] + 0.3
