@@ -58,11 +58,10 @@ def latest_loan_state(tape: DataFrame) -> DataFrame:
     cols = tape.columns
     fields = field_columns(tape)
     rows = loan_rows(tape)
-    agg = rows.groupBy("loan_id").agg(
-        F.count_distinct(row_digest(fields)).alias("versions"),
-        F.max_by(F.struct(*[F.col(c) for c in cols]), landing_order()).alias("_latest"),
-    )
-    return agg.select("loan_id", "versions", *[F.col(f"_latest.{c}").alias(c) for c in cols])
+    # Distinct counts shuffle what is aggregated beside them twice, so whole rows are kept apart from them.
+    versions = rows.groupBy("loan_id").agg(F.count_distinct(F.unhex(row_digest(fields))).alias("versions"))
+    latest = rows.groupBy("loan_id").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), landing_order()).alias("_latest"))
+    return latest.join(versions, "loan_id").select("loan_id", "versions", *[F.col(f"_latest.{c}").alias(c) for c in cols])
 
 
 def status_transition_matrix(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -42,3 +42,9 @@ def test_fact_build_global_window_only_on_aggregated_rows(spark, sf0001):
             # top of an aggregate of (file, bucket) counts.
             below = "\n".join(lines[i + 1:i + 3])
             assert "HashAggregate" in below
+
+
+def test_latest_state_shuffles_whole_rows_once(spark, sf0001):
+    plan = _plan(jobs.latest_loan_state(spark, sf0001))
+    # Beside a distinct count, rows would be merged and shuffled once more.
+    assert "partial_max_by" in plan and "merge_max_by" not in plan
