@@ -7,7 +7,7 @@ takes up labels that no sentence explains.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm import wordhash
+from creditlens.llm.components import stored
 from creditlens.llm.workers import ship_package
+from creditlens.plans import storage
 from creditlens.sources import tables
 
-#: Most labelled documents the model is fitted on.
-SAMPLE_DOCS = 20_000
 #: A word is weighed if at least this many documents hold it and it tells the labels apart
 #: this clearly (log-likelihood ratio; 20 is exceeded by chance about once in 130,000 words).
 LEAST_DOCS, LEAST_RATIO = 5, 20.0
+#: It must also be this many times as frequent in documents of one label as in the others. Smaller
+#: differences turn up in any large corpus, and learning from them is less right on unseen texts.
+LEAST_LIFT = 4.0
 TOXIC = 0.5
 
 
@@ -58,56 +61,68 @@ def _sentences(part: wordhash.Slice, at: np.ndarray) -> np.ndarray:
     return (np.cumsum(stops) - stops)[at] if len(at) else at
 
 
-def _sample(spark: SparkSession, docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("long").alias("toxic"), "text")
+def _known(labels: DataFrame) -> DataFrame:
+    """One label for each document; the join with it leaves texts unsorted, as only labels are hashed."""
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+    return known.hint("shuffle_hash")
 
 
-def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS) -> Model:
-    """Fit on at most ``size`` documents of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
+def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit on every document of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
 
     Only the text is used. Null labels are ignored; of repeated ones the highest counts.
     Without labelled documents every text scores 0.
     """
     ship_package(spark)
-    sample = _sample(spark, docs, labels, size)
+    known = _known(labels)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(0).to_numpy()
             for part in wordhash.slices(batch.column(1)):
                 words, _, first = _words(part)
+                # Every document also counts under a null word, which gives the totals.
                 each = [np.unique(words[a:b]) for a, b in zip(first[:-1], first[1:])]
-                label = np.repeat(toxic[part.row : part.row + len(each)], [len(x) for x in each])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(each).view(np.int64)), pa.array(label)], ["word", "toxic"])
+                label = toxic[part.row : part.row + len(each)]
+                word = pa.concat_arrays([pa.array(np.concatenate(each).view(np.int64)), pa.nulls(len(each), pa.int64())])
+                yield pa.RecordBatch.from_arrays([word, pa.array(np.concatenate([np.repeat(label, [len(x) for x in each]), label]))], ["word", "toxic"])
 
-    totals = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    n, positive = map(int, totals)
-    if positive in (0, n):
-        return Model(np.zeros(0, np.uint64), np.zeros(0), 0.0, positive / n if n else 0.0)
-    counts = sample.mapInArrow(distinct_words, "word long, toxic long").groupBy("word").agg(
+    labelled = docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text")
+    counts = labelled.mapInArrow(distinct_words, "word long, toxic long").groupBy("word").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("toxic").cast("double").alias("k")
     )
+    folder = storage.new_run_dir(spark, "toxicity")
+    counts = stored(spark, counts.where(F.col("word").isNull() | (F.col("n") >= LEAST_DOCS)), folder, "words")
+    totals = counts.where("word IS NULL").first()
+    n, positive = (totals.n, totals.k) if totals else (0, 0)
+    if positive in (0, n):
+        return Model(np.zeros(0, np.uint64), np.zeros(0), 0.0, positive / n if n else 0.0)
     gain = lambda seen, expected: F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
     share, held, hits = positive / n, F.col("n"), F.col("k")
     ratio = gain(hits, held * share) + gain(held - hits, held * (1 - share))
     ratio += gain(positive - hits, (n - held) * share) + gain((n - positive) - (held - hits), (n - held) * (1 - share))
-    best = counts.where(held >= LEAST_DOCS).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
-    rows = best.select("word").collect()
-    terms = np.sort(np.array([r.word for r in rows], np.int64).view(np.uint64))
+    lift = (hits + 0.5) / positive / ((held - hits + 0.5) / (n - positive))
+    telling = (F.greatest(lift, 1 / lift) >= LEAST_LIFT) & (ratio >= LEAST_RATIO)
+    rows = counts.where(F.col("word").isNotNull() & telling).select("word", "n").collect()
+    words = np.array([r.word for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(words)
+    terms, seen = words[order], np.array([r.n for r in rows], float)[order]
 
     def weighed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(0).to_pylist()
             found = [x for part in wordhash.slices(batch.column(1)) for x in _found(part, terms)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(toxic, pa.int64()), pa.array([s for s, _ in found], pa.list_(pa.int64())), pa.array([t for _, t in found], pa.list_(pa.int64()))],
-                ["toxic", "sentences", "terms"],
+                [batch.column(0), pa.array([s for s, _ in found], pa.list_(pa.int64())), pa.array([t for _, t in found], pa.list_(pa.int64()))],
+                ["doc_id", "sentences", "terms"],
             )
 
-    rows = sample.mapInArrow(weighed_words, "toxic long, sentences array<long>, terms array<long>").collect()
-    return _descend(terms, [r.toxic for r in rows], [r.sentences for r in rows], [r.terms for r in rows])
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    hits = docs.select("doc_id", "text").mapInArrow(weighed_words, f"doc_id {ids}, sentences array<long>, terms array<long>")
+    hits = stored(spark, hits.join(known, "doc_id").select("toxic", "sentences", "terms"), folder, "hits")
+    # Parameters: weights, then sentence bias, then the logarithm of the leak.
+    start = np.concatenate([np.zeros(len(terms)), [-2.0, np.log(0.05)]])
+    theta = _descend(lambda theta: _loss(hits, theta, n), start, np.concatenate([n / seen, [1.0, 1.0]]))
+    return Model(terms, theta[:-2], float(theta[-2]), float(-np.expm1(-np.exp(theta[-1]))))
 
 
 def _found(part: wordhash.Slice, terms: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -120,28 +135,69 @@ def _found(part: wordhash.Slice, terms: np.ndarray) -> list[tuple[np.ndarray, np
     return [(sentence[a:b], term[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def _descend(terms: np.ndarray, toxic: list[int], sentences: list[list[int]], found: list[list[int]], steps: int = 600) -> Model:
-    """Maximise the likelihood of the document labels by gradient steps with momentum (Adam)."""
-    label = np.array(toxic, float)
-    doc = np.repeat(np.arange(len(label)), [len(x) for x in found])
-    term = np.array([t for x in found for t in x], np.int64)
-    place = np.array([s for x in sentences for s in x], np.int64)
-    bags, bag = np.unique(np.stack([doc, place]), axis=1, return_inverse=True) if len(doc) else (np.zeros((2, 0), int), doc)
-    bag = bag.reshape(-1)
-    # Parameters: weights, then sentence bias, then the logarithm of the leak.
-    theta = np.concatenate([np.zeros(len(terms)), [-2.0, np.log(0.05)]])
-    mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, steps + 1):
-        z = theta[-2] + np.bincount(bag, theta[:-2][term], bags.shape[1])
-        leak = np.exp(theta[-1])
-        total = leak + np.bincount(bags[0], np.logaddexp(0, z), len(label))
-        slope = np.where(label > 0, -np.exp(-total) / np.maximum(-np.expm1(-total), 1e-9), 1.0)
-        by_bag = slope[bags[0]] / (1 + np.exp(-z))
-        grad = np.concatenate([np.bincount(term, by_bag[bag], len(terms)), [by_bag.sum(), (slope * leak).sum()]]) / len(label)
-        grad[:-2] += 1e-5 * theta[:-2]
-        mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad**2
-        theta = theta - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Model(terms, theta[:-2], float(theta[-2]), float(-np.expm1(-np.exp(theta[-1]))))
+def _loss(hits: DataFrame, theta: np.ndarray, n: float) -> tuple[float, np.ndarray]:
+    """Mean negative log-likelihood of all document labels, and its gradient: one row comes from each task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(theta) + 1)
+        for batch in batches:
+            total += _batch_loss(theta, batch.column(0).to_numpy(), batch.column(1), batch.column(2))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    sums = np.sum([np.frombuffer(r.sums) for r in hits.mapInArrow(run, "sums binary").collect()], axis=0) / n
+    weights = np.concatenate([theta[:-2], [0.0, 0.0]])
+    return sums[0] + 0.5e-5 * float(weights @ weights), sums[1:] + 1e-5 * weights
+
+
+def _batch_loss(theta: np.ndarray, toxic: np.ndarray, sentences: pa.ListArray, terms: pa.ListArray) -> np.ndarray:
+    """Summed loss of some documents, followed by its gradient."""
+    doc = np.repeat(np.arange(len(toxic)), terms.value_lengths().to_numpy())
+    place, term = sentences.flatten().to_numpy(), terms.flatten().to_numpy()
+    # Words come in the order of the text, so those of one sentence stand together.
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (place[1:] != place[:-1])
+    bag, owner = np.cumsum(new) - 1, doc[new]
+    z = theta[-2] + np.bincount(bag, theta[:-2][term], len(owner))
+    leak = np.exp(theta[-1])
+    total = leak + np.bincount(owner, np.logaddexp(0, z), len(toxic))
+    chance = np.maximum(-np.expm1(-total), 1e-9)
+    slope = np.where(toxic > 0, -np.exp(-total) / chance, 1.0)
+    by_bag = slope[owner] * np.exp(-np.logaddexp(0, -z))
+    loss = np.where(toxic > 0, -np.log(chance), total).sum()
+    return np.concatenate([[loss], np.bincount(term, by_bag[bag], len(theta) - 2), [by_bag.sum(), (slope * leak).sum()]])
+
+
+def _descend(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], theta: np.ndarray, scale: np.ndarray, steps: int = 30, memory: int = 10,
+) -> np.ndarray:
+    """Minimise ``loss`` by the L-BFGS method, which needs few passes over the documents.
+
+    ``scale`` says how far each parameter moves for the same slope: rare words further.
+    """
+    value, grad = loss(theta)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        way, parts = grad.copy(), []
+        for s, y in reversed(past):
+            parts.append((s @ way) / (s @ y))
+            way -= parts[-1] * y
+        way *= scale * ((past[-1][0] @ past[-1][1]) / (past[-1][1] @ (scale * past[-1][1])) if past else 1 / np.sqrt(grad @ (scale * grad)))
+        for (s, y), part in zip(past, reversed(parts)):
+            way += s * (part - (y @ way) / (s @ y))
+        fall, size = grad @ way, 1.0
+        after, slope = loss(theta - way)
+        while not after <= value - 1e-4 * size * fall and size > 1e-3:
+            size /= 4
+            after, slope = loss(theta - size * way)
+        if not after < value:
+            break
+        move, turn, gained = -size * way, slope - grad, value - after
+        if move @ turn > 0:
+            past = [*past, (move, turn)][-memory:]
+        theta, value, grad = theta + move, after, slope
+        if gained < 1e-5 * value:
+            break
+    return theta
 
 
 def score(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:

@@ -108,6 +108,17 @@ def test_toxicity_learns_from_documents_and_locates_sentences(spark):
     assert toxicity.score(spark, spark.createDataFrame([(1, None)], "doc_id long, text string"), model).first().toxicity < 0.5
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made-up documents; "grobber" and "snarfle" stand for insults, the second in five of 30,000 documents only.
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "id % 100 = 0 OR id % 6000 = 7 AS bad",
+        "concat('some plain words. ', CASE WHEN id % 100 = 0 THEN 'you grobber' WHEN id % 6000 = 7 THEN 'you snarfle' ELSE 'you there' END) AS text",
+    )
+    model = toxicity.fit(spark, docs, docs.selectExpr("doc_id", "CAST(bad AS int) AS toxic"))
+    unseen = spark.createDataFrame([(1, "what a snarfle"), (2, "what a day")], "doc_id long, text string")
+    assert {r.doc_id: r.toxicity >= 0.5 for r in toxicity.score(spark, unseen, model).collect()} == {1: True, 2: False}
+
+
 def test_leaks_are_found_anywhere_and_clean_texts_are_not(spark):
     rng = random.Random(2)
     item, other = (" ".join(rng.choices(WORDS, k=40)) for _ in range(2))
