@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.parsing import blank_to_null, parse_decimal
 from creditlens.operators import fact as fact_ops
 from creditlens.operators.marts import cash_gap
+from creditlens.operators.packing import packed, unpacked
 from creditlens.policy import DEFAULT_POLICY, LANDING_COLUMNS, REQUIRED_COLUMNS, Policy
 
 
@@ -49,19 +50,22 @@ def loan_rows(tape: DataFrame) -> DataFrame:
     return tape.where(~is_junk_row() & usable_id().isNotNull()).withColumn("loan_id", usable_id())
 
 
+#: What decides which row of a loan is the latest.
+LANDING_ORDER = ("loaded_at", "source_file", "source_line")
+
+
 def landing_order() -> Column:
-    return F.struct(F.col("loaded_at"), F.col("source_file"), F.col("source_line"))
+    return F.struct(*LANDING_ORDER)
 
 
 def latest_loan_state(tape: DataFrame) -> DataFrame:
     """One row per loan id: its latest delivered row, plus ``versions`` (distinct field rows)."""
-    cols = tape.columns
     fields = field_columns(tape)
     rows = loan_rows(tape)
     # Distinct counts shuffle what is aggregated beside them twice, so whole rows are kept apart from them.
     versions = rows.groupBy("loan_id").agg(F.count_distinct(F.unhex(row_digest(fields))).alias("versions"))
-    latest = rows.groupBy("loan_id").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), landing_order()).alias("_latest"))
-    return latest.join(versions, "loan_id").select("loan_id", "versions", *[F.col(f"_latest.{c}").alias(c) for c in cols])
+    latest = rows.groupBy("loan_id").agg(F.max_by(packed(tape, LANDING_ORDER), landing_order()).alias("_latest"))
+    return unpacked(latest.join(versions, "loan_id").select("loan_id", "versions", "_latest"), "_latest", tape, LANDING_ORDER)
 
 
 def status_transition_matrix(tape: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.functions.measures import safe_ratio
 from creditlens.operators import fact as fact_ops
-from creditlens.operators.tape_state import field_columns, is_junk_row, loan_rows, row_digest
+from creditlens.operators.packing import packed, unpacked
+from creditlens.operators.tape_state import LANDING_ORDER, field_columns, is_junk_row, loan_rows, row_digest
 from creditlens.plans import storage
 from creditlens.policy import DEFAULT_POLICY, Policy
 
@@ -39,24 +40,14 @@ def landed_rows(spark: SparkSession, folder: str, schema, glob: str = "*.parquet
     return reader.parquet(folder)
 
 
-def _landing_order() -> Column:
-    return F.struct(F.col("loaded_at"), F.col("source_file"), F.col("source_line"))
-
-
-
 def loan_state_updates(rows: DataFrame) -> DataFrame:
     """Streaming aggregation: per loan id, the latest row and the set of distinct versions."""
-    cols = rows.columns
-    fields = field_columns(rows)
-    keyed = loan_rows(rows).withColumn("_hash", row_digest(fields))
-    agg = keyed.groupBy("loan_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), _landing_order()).alias("_latest"),
-        F.collect_set("_hash").alias("_hashes"),
-    )
-    return agg.select(
-        "loan_id", F.size("_hashes").cast("long").alias("versions"),
-        *[F.col(f"_latest.{c}").alias(c) for c in cols],
+    agg = loan_rows(rows).groupBy("loan_id").agg(
+        F.max(packed(rows, LANDING_ORDER)).alias("_latest"),
+        F.collect_set(F.unhex(row_digest(field_columns(rows)))).alias("_hashes"),
     )
+    state = agg.select("loan_id", F.size("_hashes").cast("long").alias("versions"), "_latest")
+    return unpacked(state, "_latest", rows, LANDING_ORDER)
 
 
 def _write_batch(df: DataFrame, path: str) -> None:
@@ -70,18 +61,22 @@ def resolve_changes(
 
     ``before`` keeps only batches before that id (partition pruning on the batch folders);
     ``only`` restricts the log to the keys it lists before aggregating, so looking up the
-    previous state of one batch's keys does not aggregate the whole log.
+    previous state of one batch's keys does not aggregate the whole log. A batch holds each
+    key once, so a log of one batch is read as it is.
     """
-    if not storage.list_dir(spark, changes):
+    batches = [int(name.partition("=")[2]) for name in storage.list_dir(spark, changes) if name.startswith(f"{BATCH_COLUMN}=")]
+    batches = [b for b in batches if before is None or b < before]
+    if not batches:
         return None
     log = spark.read.parquet(changes)
     if before is not None:
         log = log.where(F.col(BATCH_COLUMN) < before)
     if only is not None:
         log = log.join(only.select(*keys).distinct(), keys, "left_semi")
-    data = [c for c in log.columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in data]), F.col(BATCH_COLUMN)).alias("_s"))
-    return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in data if c != BATCH_COLUMN])
+    if len(batches) > 1:
+        latest = log.groupBy(*keys).agg(F.max(packed(log, [BATCH_COLUMN], keys)).alias("_latest"))
+        log = unpacked(latest, "_latest", log, [BATCH_COLUMN], keys)
+    return log.select(*keys, *[c for c in log.columns if c not in (*keys, BATCH_COLUMN)])
 
 
 def compact_changes(spark: SparkSession, changes: str, keys: list[str], target: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditlens import jobs
 from creditlens.operators import fact, marts
+from creditlens.operators.packing import packed, unpacked
 from creditlens.operators.tape_state import latest_loan_state
 from creditlens.sources import tables
 from creditlens.streaming import tape_stream
@@ -88,6 +89,20 @@ def test_streams_read_a_tape_stored_as_a_folder(spark, sf0001):
     assert jobs.stream_open_book_monitor(spark, root).first() is not None
 
 
+def test_a_log_of_one_batch_is_read_without_a_shuffle(spark, sf0001):
+    plan = jobs.stream_tape_ingest(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Exchange" not in plan
+
+
+def test_rows_packed_for_grouping_come_back_unchanged(spark):
+    """Made-up rows with texts that JSON has to escape, empty and missing ones."""
+    rows = [(1, "a", 'say "x"\\n', None, 2.5), (2, "a", "", "tab\t, line\n, \u00e9\U0001f600\u2028\x00", None), (1, "b", None, None, None)]
+    df = spark.createDataFrame(rows, "at long, k string, s string, t string, d double")
+    latest = df.groupBy("k").agg(F.max(packed(df, ["at"], ["k"])).alias("row"))
+    assert latest.schema["row"].dataType.names == ["at", "d", "_texts"]
+    assert sorted(rows_of_spark(unpacked(latest, "row", df, ["at"], ["k"]).select(*df.columns))) == [rows[2], rows[1]]
+
+
 def test_jobs_resume_from_their_state_folder(spark, landing):
     """Half of the deliveries land, the jobs run; the rest lands, they run again: nothing lost or doubled."""
     _, paths = landing
