@@ -62,8 +62,10 @@ def greatest_before(df: DataFrame, group: str, order: Sequence[Column], value: s
         "_pid": F.spark_partition_id(),
         "_mid": F.monotonically_increasing_id(),
     }).checkpoint(eager=True)
-    by_group = ordered.groupBy("_pid", group).agg(F.max(value).alias("_top"), F.max("_mid").alias("_end"))
-    last = by_group.groupBy("_pid").agg(F.max_by(F.struct(F.col(group).alias("g"), F.col("_top").alias("v")), "_end").alias("_last"))
+    # Rows are sorted by group, so only the greatest group of a partition can go on in the next.
+    ends = ordered.groupBy("_pid").agg(F.max(group).alias(group))
+    tops = ordered.select("_pid", group, value).join(F.broadcast(ends), ["_pid", group]).groupBy("_pid", group).agg(F.max(value).alias("_top"))
+    last = tops.select("_pid", F.struct(F.col(group).alias("g"), F.col("_top").alias("v")).alias("_last"))
     # A group that fills several partitions is the last one of each but the final, so what they hold adds up.
     so_far = last.select("_pid", F.struct(F.col("_last.g").alias("g"), F.max("_last.v").over(
         Window.partitionBy("_last.g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)

@@ -23,11 +23,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlens.operators.packing import packed, unpacked
 from creditlens.operators.ranking import greatest_before
-from creditlens.operators.tape_state import field_columns, is_junk_row, row_digest, usable_id
+from creditlens.operators.tape_state import LANDING_ORDER, field_columns, is_junk_row, row_digest, usable_id
 from creditlens.plans import storage
 
 REPORT_SCHEMA = (
@@ -36,9 +37,8 @@ REPORT_SCHEMA = (
 )
 
 
-def _landed() -> Column:
-    """What decides which row of a loan is the latest; rows equal in all but the hash are copies."""
-    return F.struct("loaded_at", "source_file", "source_line", "_hash")
+#: Rows of a loan that are equal in all but the hash are copies.
+_LANDED = (*LANDING_ORDER, "_hash")
 
 
 def delivery_order(tape: DataFrame) -> DataFrame:
@@ -89,26 +89,27 @@ def merge_tape_deliveries(
     rows = rows.withColumns({
         "_usable": ~is_junk_row() & usable_id().isNotNull(),
         "loan_id": usable_id(),
-        "_hash": row_digest(fields),
+        "_hash": F.unhex(row_digest(fields)),
     })
-    usable = rows.where(F.col("_usable")).select("loan_id", *cols, "_hash", "_delivery_rank", _landed().alias("_landed"))
+    usable = rows.where(F.col("_usable")).select("loan_id", *cols, "_hash", "_delivery_rank")
     # Each row is compared with the latest one of its loan so far, in this run or stored. What came
     # before is found by a range-sorted pass, so a loan delivered very many times is split
     # across tasks like any other key.
-    order = [F.col("_delivery_rank"), F.col("loaded_at"), F.col("source_line"), F.col("_hash")]
-    keyed = usable.select("loan_id", "source_file", "_delivery_rank", "loaded_at", "source_line", "_hash", "_landed")
+    order = [F.col(c) for c in ("_delivery_rank", "_landed.loaded_at", "_landed.source_line", "_landed._hash")]
+    keyed = usable.select("loan_id", "_delivery_rank", F.struct(*_LANDED).alias("_landed"))
     compared = greatest_before(keyed, "loan_id", order, "_landed", "_latest")
     prior = loan_state(spark, root)
     if prior is not None:
-        compared = compared.join(prior.select("loan_id", _landed().alias("_stored")), "loan_id", "left").withColumn(
+        prior = prior.withColumn("_hash", F.unhex("_hash"))
+        compared = compared.join(prior.select("loan_id", F.struct(*_LANDED).alias("_stored")), "loan_id", "left").withColumn(
             "_latest", F.greatest("_latest", "_stored")
         )
     when = lambda c: F.struct(f"{c}.loaded_at", f"{c}.source_file", f"{c}.source_line")
-    replaces = (when("_landed") > when("_latest")) & (F.col("_hash") != F.col("_latest._hash"))
+    replaces = (when("_landed") > when("_latest")) & (F.col("_landed._hash") != F.col("_latest._hash"))
     classified = compared.withColumn(
         "_action", F.when(F.col("_latest").isNull(), "inserted").when(replaces, "updated").otherwise("unchanged")
     )
-    per_file = classified.groupBy("source_file").agg(
+    per_file = classified.groupBy(F.col("_landed.source_file").alias("source_file")).agg(
         F.count_if(F.col("_action") == "inserted").alias("inserted"),
         F.count_if(F.col("_action") == "updated").alias("updated"),
         F.count_if(F.col("_action") == "unchanged").alias("unchanged"),
@@ -128,7 +129,8 @@ def merge_tape_deliveries(
     )
     known = usable.select("loan_id", *cols, "_hash")
     known = known if prior is None else prior.unionByName(known)
-    new_state = known.groupBy("loan_id").agg(F.max_by(F.struct(*cols, "_hash"), _landed()).alias("_s")).select("loan_id", "_s.*")
+    latest = known.groupBy("loan_id").agg(F.max(packed(known, _LANDED, ["loan_id"])).alias("_latest"))
+    new_state = unpacked(latest, "_latest", known, _LANDED, ["loan_id"]).withColumn("_hash", F.lower(F.hex("_hash")))
     base = f"{root}/versions/{version}"
     new_state.write.mode("errorifexists").parquet(f"{base}/state")
     applied.unionByName(report).write.mode("errorifexists").parquet(f"{base}/applied")
