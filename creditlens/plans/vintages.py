@@ -51,7 +51,7 @@ def _changes(rows: DataFrame, stored: DataFrame | None, order: DataFrame, policy
     # The last row of each delivery is all that counts, so a loan has as many rows here as deliveries.
     latest = loan_figures(rows, keep, policy).join(F.broadcast(order), "source_file").groupBy("loan_id", "_sequence").agg(F.max(state).alias("_row"))
     if stored is not None:
-        touched = stored.join(latest.select("loan_id"), "loan_id", "left_semi")
+        touched = stored.withColumn("_hash", F.unhex("_hash")).join(latest.select("loan_id"), "loan_id", "left_semi")
         latest = latest.unionByName(loan_figures(touched, keep, policy).select("loan_id", F.lit(0).cast("long").alias("_sequence"), state.alias("_row")))
     by_loan = Window.partitionBy("loan_id").orderBy("_sequence")
     steps = latest.select(
@@ -86,7 +86,7 @@ def refresh_vintages(spark: SparkSession, tape: DataFrame, root: str, policy: Po
         done = applied.count()
         order = spark.createDataFrame([(name, done + i) for i, name in enumerate(pending, 1)], "source_file string, _sequence long")
         fresh = tape.where(F.col("source_file").isin(pending))
-        hashed = loan_rows(fresh).withColumn("_hash", row_digest(field_columns(fresh)))
+        hashed = loan_rows(fresh).withColumn("_hash", F.unhex(row_digest(field_columns(fresh))))
         steps = _changes(hashed, merge.loan_state(spark, loans), order, policy)
         if known is not None:
             known = known.where(F.col("_sequence") <= done)
