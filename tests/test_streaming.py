@@ -1,6 +1,7 @@
 """Streams over landed tape files: batch boundaries, repeats and restarts must not matter."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -94,6 +95,12 @@ def test_a_log_of_one_batch_is_read_without_a_shuffle(spark, sf0001):
     assert "Scan parquet" in plan and "Exchange" not in plan
 
 
+def test_stream_state_holds_packed_rows(spark, sf0001):
+    plan = tape_stream.loan_state_updates(tables.loan_tape(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    latest = re.findall(r"partial_max\(.{150}", plan)
+    assert latest and all("loaded_at" in row and "loan_amnt" not in row.partition("_texts")[0] for row in latest)
+
+
 def test_rows_packed_for_grouping_come_back_unchanged(spark):
     """Made-up rows with texts that JSON has to escape, empty and missing ones."""
     rows = [(1, "a", 'say "x"\\n', None, 2.5), (2, "a", "", "tab\t, line\n, \u00e9\U0001f600\u2028\x00", None), (1, "b", None, None, None)]
