@@ -451,20 +451,25 @@ def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return tape_stream.landed_rows(spark, root, schema, glob=f"{name}.parquet")
 
 
+def _stored_bytes(spark: SparkSession, root: str, name: str) -> int:
+    return sum(size for _, size in storage.list_files(spark, tables.table_path(root, name)))
+
+
 def stream_tape_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     run = state or storage.new_run_dir(spark, "tape_stream")
-    rows = _table_stream(spark, root, "loan_tape")
+    rows, size = _table_stream(spark, root, "loan_tape"), _stored_bytes(spark, root, "loan_tape")
     tape_stream.run_to_completion(
-        lambda: tape_stream.start_loan_state_stream(rows, f"{run}/state", f"{run}/checkpoint")
+        lambda: tape_stream.start_loan_state_stream(rows, f"{run}/state", f"{run}/checkpoint", landed_bytes=size)
     )
     return tape_stream.loan_state_table(spark, f"{run}/state", rows.columns)
 
 
 def stream_open_book_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     run = state or storage.new_run_dir(spark, "open_book_stream")
-    rows = _table_stream(spark, root, "loan_tape")
+    rows, size = _table_stream(spark, root, "loan_tape"), _stored_bytes(spark, root, "loan_tape")
     tape_stream.run_to_completion(
-        lambda: tape_stream.start_loan_state_stream(rows, f"{run}/state", f"{run}/checkpoint", monitor=True)
+        lambda: tape_stream.start_loan_state_stream(
+            rows, f"{run}/state", f"{run}/checkpoint", monitor=True, landed_bytes=size)
     )
     latest = tape_stream.monitor_rows(spark, f"{run}/state")
     return latest.orderBy(F.col(tape_stream.BATCH_COLUMN).desc()).limit(1).drop(tape_stream.BATCH_COLUMN)

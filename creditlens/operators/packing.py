@@ -20,7 +20,12 @@ def packed(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> C
     """All columns but ``keys`` as one value; the greatest is the row that is last by ``order``."""
     texts = _texts(rows.drop(*keys), order)
     others = [c for c in rows.columns if c not in (*keys, *order, *texts)]
-    return F.struct(*order, *others, F.to_json(F.array(*texts).cast("array<string>")).alias("_texts"))
+    return F.struct(*order, *others, packed_texts(rows, order, keys).alias("_texts"))
+
+
+def packed_texts(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> Column:
+    """The texts of a row, other than ``keys`` and those in ``order``, as one JSON array."""
+    return F.to_json(F.array(*_texts(rows.drop(*keys), order)).cast("array<string>"))
 
 
 def unpacked(rows: DataFrame, value: str, like: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -23,13 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.functions.measures import safe_ratio
 from creditlens.operators import fact as fact_ops
-from creditlens.operators.packing import packed, unpacked
-from creditlens.operators.tape_state import LANDING_ORDER, field_columns, is_junk_row, loan_rows, row_digest
+from creditlens.operators.packing import packed, packed_texts, unpacked
+from creditlens.operators.tape_state import LANDING_ORDER, is_junk_row, loan_rows, row_digest
 from creditlens.plans import storage
 from creditlens.policy import DEFAULT_POLICY, Policy
 
 BATCH_COLUMN = "_batch_id"
 
+#: Landed Parquet bytes per partition of the loan state. A byte takes up to 20 in memory while
+#: rows are grouped, so a task needs about 300 MB and does not spill.
+STATE_PARTITION_BYTES = 16 * 1024 * 1024
+
 
 def landed_rows(spark: SparkSession, folder: str, schema, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,10 +45,16 @@ def landed_rows(spark: SparkSession, folder: str, schema, glob: str = "*.parquet
 
 
 def loan_state_updates(rows: DataFrame) -> DataFrame:
-    """Streaming aggregation: per loan id, the latest row and the set of distinct versions."""
-    agg = loan_rows(rows).groupBy("loan_id").agg(
-        F.max(packed(rows, LANDING_ORDER)).alias("_latest"),
-        F.collect_set(F.unhex(row_digest(field_columns(rows)))).alias("_hashes"),
+    """Streaming aggregation: per loan id, the latest row and the set of distinct versions.
+
+    Texts are packed before the rows are grouped, so that grouping sorts packed rows too, and
+    versions are told apart by their packed texts.
+    """
+    others = [name for name, kind in rows.dtypes if kind != "string" and name not in LANDING_ORDER]
+    texts = packed_texts(rows, LANDING_ORDER).alias("_texts")
+    agg = loan_rows(rows).select("loan_id", *LANDING_ORDER, *others, texts).groupBy("loan_id").agg(
+        F.max(F.struct(*LANDING_ORDER, *others, "_texts")).alias("_latest"),
+        F.collect_set(F.unhex(row_digest([*others, "_texts"]))).alias("_hashes"),
     )
     state = agg.select("loan_id", F.size("_hashes").cast("long").alias("versions"), "_latest")
     return unpacked(state, "_latest", rows, LANDING_ORDER)
@@ -193,14 +203,24 @@ class LoanStateSink:
 
 def start_loan_state_stream(
     rows: DataFrame, root: str, checkpoint: str, monitor: bool = False, available_now: bool = True,
-    policy: Policy = DEFAULT_POLICY,
+    policy: Policy = DEFAULT_POLICY, landed_bytes: int = 0,
 ) -> StreamingQuery:
-    """Start the loan-state stream; state and progress live in ``checkpoint``."""
+    """Start the loan-state stream; state and progress live in ``checkpoint``.
+
+    The first start fixes the number of state partitions: the session's shuffle partitions, or
+    more where the ``landed_bytes`` to be read need them.
+    """
     writer = loan_state_updates(rows).writeStream.outputMode("update").option(
         "checkpointLocation", checkpoint
     ).foreachBatch(LoanStateSink(root, monitor, policy))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    conf = rows.sparkSession.conf
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", max(int(partitions), -(-landed_bytes // STATE_PARTITION_BYTES)))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def loan_state_table(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:

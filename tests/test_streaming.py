@@ -101,6 +101,22 @@ def test_stream_state_holds_packed_rows(spark, sf0001):
     assert latest and all("loaded_at" in row and "loan_amnt" not in row.partition("_texts")[0] for row in latest)
 
 
+def test_rows_are_packed_before_they_are_grouped(spark, sf0001):
+    plan = tape_stream.loan_state_updates(tables.loan_tape(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "partial_max(" in line]
+    assert grouped and "loan_amnt" not in "".join(grouped)
+
+
+def test_state_partitions_grow_with_the_tape(spark, sf0001, monkeypatch):
+    size = os.path.getsize(f"{sf0001}/loan_tape.parquet")
+    monkeypatch.setattr(tape_stream, "STATE_PARTITION_BYTES", -(-size // 20), raising=False)
+    session_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    run = tempfile.mkdtemp(prefix="run-partitions-")
+    assert jobs.stream_open_book_monitor(spark, sf0001, run).first() is not None
+    assert len([name for name in os.listdir(f"{run}/checkpoint/state/0") if name.isdigit()]) == 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == session_partitions
+
+
 def test_rows_packed_for_grouping_come_back_unchanged(spark):
     """Made-up rows with texts that JSON has to escape, empty and missing ones."""
     rows = [(1, "a", 'say "x"\\n', None, 2.5), (2, "a", "", "tab\t, line\n, \u00e9\U0001f600\u2028\x00", None), (1, "b", None, None, None)]
